@@ -4,6 +4,7 @@ from sparkgrid.functions.numeric import (
     exact_product,
     exact_sum,
     half_up,
+    stable_sum,
     thousandths,
 )
 from sparkgrid.functions.text import (
@@ -28,6 +29,7 @@ __all__ = [
     "integer_text",
     "lenient_timestamp",
     "slot_pattern",
+    "stable_sum",
     "source_key",
     "strict_timestamp",
     "thousandths",

@@ -46,3 +46,19 @@ def half_up(x: Column | str, digits: int = 2) -> Column:
 def thousandths(old: Column | str, new: Column | str) -> Column:
     """Whole thousandths in the change ``|new - old|``, truncated, as BIGINT."""
     return F.floor(F.abs(_col(new) - _col(old)) * F.lit(1000.0)).cast("bigint")
+
+
+def stable_sum(c: Column | str, what: str = "sum") -> Column:
+    """Aggregate: sum of doubles that does not depend on the order rows arrive in.
+
+    Each value is rounded to 18 decimals and added exactly as DECIMAL(38, 18),
+    so every run, partitioning and retry gives the same bits; the result is
+    converted back to DOUBLE.  Values beyond 10^20 in size fail the job.
+    """
+    c = _col(c)
+    as_dec = c.try_cast("decimal(38,18)")
+    s = F.try_sum(as_dec)
+    bad = (F.count(c) > 0) & (s.isNull() | (F.count(c) != F.count(as_dec)))
+    return F.when(bad, F.raise_error(F.lit(f"value out of range in {what}"))).otherwise(
+        s.cast("double")
+    )

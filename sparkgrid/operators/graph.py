@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkgrid.functions.numeric import thousandths
+from sparkgrid.functions.numeric import stable_sum, thousandths
 from sparkgrid.functions.text import trim_ws
 
 
@@ -112,7 +112,7 @@ def rank_round(lines: DataFrame, node_table: DataFrame, state: DataFrame) -> Dat
     inflow = (
         contributions(lines, node_table, state)
         .groupBy(F.col("dst").alias("node"))
-        .agg(F.sum("share").alias("inflow"))
+        .agg(stable_sum("share", "rank inflow").alias("inflow"))
     )
     old = F.coalesce(F.col("rank"), F.lit(0.0))
     new = F.coalesce(F.col("inflow"), F.lit(0.0)) + F.when(F.col("links") == 0, old).otherwise(F.lit(0.0))
@@ -124,18 +124,16 @@ def rank_round(lines: DataFrame, node_table: DataFrame, state: DataFrame) -> Dat
     )
 
 
-def round_measures(state: DataFrame, n: int) -> dict:
-    """Delta, rank total, node count and changed-node count of a written round."""
-    row = state.agg(
-        F.sum("d").alias("d"),
-        F.sum("rank").alias("total"),
-        F.count(F.lit(1)).alias("nodes"),
-        F.count_if(F.col("d") >= 1).alias("changed"),
-    ).first()
-    d = int(row["d"] or 0)
+def round_measures() -> dict:
+    """Measures of a rank round, as aggregates over its state rows."""
     return {
-        "delta": d / 1000.0 / n if n else 0.0,
-        "total": float(row["total"] or 0.0),
-        "nodes": int(row["nodes"]),
-        "changed": int(row["changed"]),
+        "d": F.sum("d"),
+        "total": stable_sum("rank", "rank total"),
+        "nodes": F.count(F.lit(1)),
+        "changed": F.count_if(F.col("d") >= 1),
     }
+
+
+def delta_of(thousandths_sum, n: int) -> float:
+    """Mean truncated change: summed thousandths / 1000 / N."""
+    return (int(thousandths_sum or 0) / 1000.0 / n) if n else 0.0

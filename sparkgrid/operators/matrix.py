@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkgrid.functions.numeric import exact_product, exact_sum
+from sparkgrid.functions.numeric import exact_product, exact_sum, stable_sum, thousandths
 
 OPERANDS = ("a", "b")
 
@@ -126,8 +126,8 @@ def dense_multiply(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 def merge_weights(cells: DataFrame, i: str = "i", j: str = "j", w: str = "w") -> DataFrame:
-    """Weighted cells with repeated (i, j) summed."""
-    return cells.groupBy(i, j).agg(F.sum(w).alias(w))
+    """Weighted cells with repeated (i, j) summed (independently of row order)."""
+    return cells.groupBy(i, j).agg(stable_sum(w, "cell weight").alias(w))
 
 
 def matrix_vector(m: DataFrame, x: DataFrame) -> DataFrame:
@@ -212,10 +212,8 @@ def power_round(m: DataFrame, node_table: DataFrame, state: DataFrame) -> DataFr
     ``m`` has merged ``i, j, w``; ``state`` has ``i, x``.  Returns
     ``i, x, old_x, d`` with ``d`` the truncated change in thousandths.
     """
-    from sparkgrid.functions.numeric import thousandths
-
     prev = state.select(F.col("i").alias("j"), F.col("x").alias("xj"))
-    sums = m.join(prev, "j").groupBy("i").agg(F.sum(F.col("w") * F.col("xj")).alias("y"))
+    sums = m.join(prev, "j").groupBy("i").agg(stable_sum(F.col("w") * F.col("xj"), "x <- M x").alias("y"))
     old = state.select("i", F.col("x").alias("old_x"))
     return (
         node_table.join(sums, "i", "left")

@@ -2,11 +2,12 @@
 
 Each round's state is written under ``<root>/snapshots/run=<id>/round=<t>`` and
 read back before the next round, which cuts the plan's lineage every round and
-survives the loss of executors and of the driver.  A small log under
-``<root>/log`` records each completed round with its measures; a round counts
-only once its log row exists, so a half-written round is ignored and simply
-written again on resume.  Runs never overwrite each other: a new run gets a
-new id, and readers take the latest run in the log.
+survives the loss of executors and of the driver.  A round is complete once
+Spark's commit marker (``_SUCCESS``) is in its folder, so a half-written round
+is ignored and simply written again on resume.  The round's measures (delta,
+totals) are observed while the state is written, so a round costs one job.
+Runs never touch each other: a new run gets a new id (ids sort by start time)
+and readers take the latest run.
 """
 
 from __future__ import annotations
@@ -14,108 +15,92 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sparkgrid.session import path_exists
 
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("run", T.StringType(), False),
-        T.StructField("round", T.IntegerType(), False),
-        T.StructField("delta", T.DoubleType(), True),
-        T.StructField("total", T.DoubleType(), True),
-        T.StructField("nodes", T.LongType(), True),
-        T.StructField("changed", T.LongType(), True),
-        T.StructField("finished", T.BooleanType(), False),
-        T.StructField("converged", T.BooleanType(), False),
-        T.StructField("logged_at", T.TimestampNTZType(), False),
-    ]
-)
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
+
+
+def _child_values(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Values ``v`` of the child folders named ``<prefix>=<v>`` of ``path``."""
+    if not path_exists(spark, path):
+        return []
+    fs, hpath = _fs(spark, path)
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix + "="):
+            out.append(name[len(prefix) + 1 :])
+    return out
 
 
 class RoundStore:
-    """Snapshots and log of an iterative job under one root folder."""
+    """Snapshots of an iterative job under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    # locations
-    def snapshot_path(self, run: str, t: int) -> str:
-        return f"{self.root}/snapshots/run={run}/round={t}"
+    def run_path(self, run: str) -> str:
+        return f"{self.root}/snapshots/run={run}"
 
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/log"
+    def snapshot_path(self, run: str, t: int) -> str:
+        return f"{self.run_path(run)}/round={t}"
 
     def side_path(self, run: str, name: str) -> str:
         return f"{self.root}/{name}/run={run}"
 
-    # runs
     @staticmethod
     def new_run_id() -> str:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
-    def log(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.log_path):
-            return None
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-
-    def latest_run(self) -> tuple[str, int, bool, bool] | None:
-        """``(run, last completed round, finished, converged)`` of the latest run."""
-        log = self.log()
-        if log is None:
-            return None
-        row = (
-            log.groupBy("run")
-            .agg(
-                F.max("round").alias("round"),
-                F.max(F.col("finished").cast("int")).alias("finished"),
-                F.max(F.col("converged").cast("int")).alias("converged"),
-            )
-            .orderBy(F.col("run").desc())
-            .first()
-        )
-        if row is None:
-            return None
-        return row["run"], int(row["round"]), bool(row["finished"]), bool(row["converged"])
-
-    # rounds
-    def write_round(self, run: str, t: int, state: DataFrame) -> DataFrame:
-        """Write one round's state (replacing only a half-written copy of the same
-        round of the same run) and return it read back from storage."""
-        path = self.snapshot_path(run, t)
-        state.write.mode("overwrite").parquet(path)
-        return self.read_round(run, t)
+    def runs(self) -> list[str]:
+        return sorted(_child_values(self.spark, f"{self.root}/snapshots", "run"))
+
+    def completed_rounds(self, run: str) -> list[int]:
+        """Rounds of a run whose write was committed."""
+        done = []
+        for v in _child_values(self.spark, self.run_path(run), "round"):
+            if v.isdigit() and path_exists(self.spark, f"{self.snapshot_path(run, int(v))}/_SUCCESS"):
+                done.append(int(v))
+        return sorted(done)
+
+    def latest_run(self) -> tuple[str, int] | None:
+        """``(run, last completed round)`` of the latest run, if any round completed."""
+        for run in reversed(self.runs()):
+            done = self.completed_rounds(run)
+            if done:
+                return run, done[-1]
+        return None
+
+    def write_round(
+        self, run: str, t: int, state: DataFrame, measures: dict[str, Column]
+    ) -> tuple[DataFrame, dict]:
+        """Write one round's state and return it read back, with its measures.
+
+        The measures are aggregated by ``observe`` in the same job as the write;
+        a rewrite of a half-written round replaces only that round's folder.
+        """
+        obs = Observation(f"round_{t}_{uuid.uuid4().hex[:6]}")
+        observed = state.observe(obs, *[c.alias(k) for k, c in measures.items()])
+        observed.write.mode("overwrite").parquet(self.snapshot_path(run, t))
+        return self.read_round(run, t), dict(obs.get)
 
     def read_round(self, run: str, t: int) -> DataFrame:
         return self.spark.read.parquet(self.snapshot_path(run, t))
 
-    def read_all_rounds(self, run: str, upto: int) -> DataFrame:
+    def read_all_rounds(self, run: str, upto: int | None = None) -> DataFrame:
         """Every completed round of a run, with a ``round`` column."""
-        base = f"{self.root}/snapshots/run={run}"
-        df = self.spark.read.option("basePath", base).parquet(base)
-        return df.where(F.col("round") <= upto)
-
-    def log_round(
-        self,
-        run: str,
-        t: int,
-        delta: float | None,
-        total: float | None,
-        nodes: int | None,
-        changed: int | None,
-        finished: bool,
-        converged: bool,
-    ) -> None:
-        row = [(run, t, delta, total, nodes, changed, finished, converged, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-        self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-
-    def history(self, run: str) -> DataFrame:
-        log = self.log()
-        if log is None:
-            raise FileNotFoundError(f"no rounds logged under {self.root}")
-        return log.where(F.col("run") == run).dropDuplicates(["round"])
+        done = self.completed_rounds(run)
+        if upto is not None:
+            done = [t for t in done if t <= upto]
+        base = self.run_path(run)
+        paths = [self.snapshot_path(run, t) for t in done]
+        return self.spark.read.option("basePath", base).parquet(*paths)

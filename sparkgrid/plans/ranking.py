@@ -10,18 +10,22 @@ measures per round to the driver.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkgrid.functions.numeric import stable_sum
 from sparkgrid.operators import graph, matrix
 from sparkgrid.operators.rounds import RoundStore
 from sparkgrid.operators.slots import top_k
 from sparkgrid.session import scratch_path
 from sparkgrid.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class IterationResult:
@@ -33,9 +37,31 @@ class IterationResult:
     converged: bool
     finished: bool
     state: DataFrame
+    n: int
+    value: str
+    first_test: int
 
     def history(self) -> DataFrame:
-        return self.store.history(self.run)
+        """One row per completed round: ``round, delta, total, nodes, changed``.
+
+        Rebuilt from the snapshots in one grouped job; ``delta`` is null for
+        rounds before the first tested one.
+        """
+        snaps = self.store.read_all_rounds(self.run, self.rounds)
+        per = snaps.groupBy(F.col("round").cast("int").alias("round")).agg(
+            F.sum("d").alias("d"),
+            stable_sum(self.value).alias("total"),
+            F.count(F.lit(1)).alias("nodes"),
+            F.count_if(F.col("d") >= 1).alias("changed"),
+        )
+        delta = F.col("d") / F.lit(1000.0) / F.lit(float(self.n)) if self.n else F.lit(0.0)
+        return per.select(
+            "round",
+            F.when(F.col("round") >= self.first_test, delta).cast("double").alias("delta"),
+            "total",
+            "nodes",
+            "changed",
+        )
 
 
 def _partitions(spark: SparkSession) -> int:
@@ -46,6 +72,13 @@ def _persist(df: DataFrame, key: str, n: int) -> DataFrame:
     return df.repartition(n, key).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _start(store: RoundStore, resume: bool) -> tuple[str, int]:
+    latest = store.latest_run() if resume else None
+    if latest is None:
+        return RoundStore.new_run_id(), 0
+    return latest
+
+
 # --- adjacency PageRank -----------------------------------------------------
 
 
@@ -61,43 +94,46 @@ def run_pagerank(
     """Undamped PageRank from rank 1 until the mean truncated change is below ``tol``.
 
     Tested from round 1; stops after ``max_rounds`` without converging.  Every
-    round is written under ``output_path`` with its delta.  With ``resume`` the
-    latest unfinished run continues from its last complete round; ``stop_after``
-    ends the loop early (the run stays unfinished and can be resumed).
+    round is written under ``output_path`` and its delta logged.  With
+    ``resume`` the latest run continues from its last complete round (a
+    finished run is returned as it is); ``stop_after`` ends the loop early,
+    leaving the run unfinished so it can be resumed.
     """
     store = RoundStore(spark, output_path)
-    latest = store.latest_run() if resume else None
-    if latest is not None and not latest[2]:
-        run, done, _, _ = latest
-    else:
-        run, done = RoundStore.new_run_id(), 0
+    run, done = _start(store, resume)
     graph_path = store.side_path(run, "graph")
     nodes_path = store.side_path(run, "nodes")
     if done == 0:
-        lines = graph.clean_lines(link_lists)
-        lines.write.mode("overwrite").parquet(graph_path)
+        graph.clean_lines(link_lists).write.mode("overwrite").parquet(graph_path)
         graph.nodes(spark.read.parquet(graph_path)).write.mode("overwrite").parquet(nodes_path)
     n_parts = _partitions(spark)
     lines_p = _persist(spark.read.parquet(graph_path), "src", n_parts)
     nodes_p = _persist(spark.read.parquet(nodes_path), "node", n_parts)
     n = nodes_p.where(F.col("declared")).count()
-    state = graph.initial_ranks(nodes_p) if done == 0 else store.read_round(run, done).select("node", "rank")
     t, converged, finished = done, False, False
+    if done:
+        state = store.read_round(run, done)
+        delta = graph.delta_of(state.agg(F.sum("d")).first()[0], n)
+        converged = delta < tol
+        finished = converged or done >= max_rounds
+        state = state.select("node", "rank")
+    else:
+        state = graph.initial_ranks(nodes_p)
     try:
-        while t < max_rounds:
+        while not finished and t < max_rounds:
             t += 1
-            written = store.write_round(run, t, graph.rank_round(lines_p, nodes_p, state))
-            m = graph.round_measures(written, n)
-            converged = m["delta"] < tol
+            written, m = store.write_round(run, t, graph.rank_round(lines_p, nodes_p, state), graph.round_measures())
+            delta = graph.delta_of(m["d"], n)
+            log.info("pagerank %s round %d delta %.6f", run, t, delta)
+            converged = delta < tol
             finished = converged or t >= max_rounds
-            store.log_round(run, t, m["delta"], m["total"], m["nodes"], m["changed"], finished, converged)
             state = written.select("node", "rank")
-            if finished or (stop_after is not None and t >= stop_after):
+            if stop_after is not None and t >= stop_after:
                 break
     finally:
         lines_p.unpersist()
         nodes_p.unpersist()
-    return IterationResult(store, run, t, converged, finished, store.read_round(run, t))
+    return IterationResult(store, run, t, converged, finished, store.read_round(run, t), n, "rank", 1)
 
 
 def pagerank_result(result: IterationResult) -> DataFrame:
@@ -133,9 +169,7 @@ def resume_pagerank(spark: SparkSession, link_lists: DataFrame, output_path: str
 def pagerank_round_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per round of a full run: delta, rank total, ranked nodes and changed nodes."""
     result = run_pagerank(spark, _links(spark, tables_dir), scratch_path(spark, "pagerank"))
-    return result.history().select(
-        "round", "delta", F.col("total").alias("rank_total"), "nodes", "changed"
-    )
+    return result.history().select("round", "delta", F.col("total").alias("rank_total"), "nodes", "changed")
 
 
 def iteration_snapshot_store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,7 +191,7 @@ def pagerank_round(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = run_pagerank(
         spark, _links(spark, tables_dir), scratch_path(spark, "pagerank"), max_rounds=1
     )
-    delta = result.history().where(F.col("round") == 1).first()["delta"]
+    delta = graph.delta_of(result.state.agg(F.sum("d")).first()[0], result.n)
     return result.state.select("node", "rank", "old_rank", F.lit(delta).cast("double").alias("delta"))
 
 
@@ -196,43 +230,41 @@ def run_power_iteration(
     ``i, j, w`` (repeats summed) and ``start`` has ``i, v``.
     """
     store = RoundStore(spark, output_path)
-    latest = store.latest_run() if resume else None
-    if latest is not None and not latest[2]:
-        run, done, _, _ = latest
-    else:
-        run, done = RoundStore.new_run_id(), 0
+    run, done = _start(store, resume)
     m_path = store.side_path(run, "matrix")
     nodes_path = store.side_path(run, "nodes")
     if done == 0:
-        merged = matrix.merge_weights(cells)
-        merged.write.mode("overwrite").parquet(m_path)
+        matrix.merge_weights(cells).write.mode("overwrite").parquet(m_path)
         matrix.vector_nodes(spark.read.parquet(m_path), start).write.mode("overwrite").parquet(nodes_path)
     n_parts = _partitions(spark)
     m_p = _persist(spark.read.parquet(m_path), "j", n_parts)
     nodes_p = _persist(spark.read.parquet(nodes_path), "i", n_parts)
     n = nodes_p.count()
-    state = matrix.start_state(nodes_p, start) if done == 0 else store.read_round(run, done).select("i", "x")
+    measures = {"d": F.sum("d")}
     t, converged, finished = done, False, False
+    if done:
+        state = store.read_round(run, done)
+        delta = graph.delta_of(state.agg(F.sum("d")).first()[0], n)
+        converged = done >= first_test and delta < tol
+        finished = converged or done >= max_rounds
+        state = state.select("i", "x")
+    else:
+        state = matrix.start_state(nodes_p, start)
     try:
-        while t < max_rounds:
+        while not finished and t < max_rounds:
             t += 1
-            written = store.write_round(run, t, matrix.power_round(m_p, nodes_p, state))
-            row = written.agg(F.sum("d").alias("d"), F.sum("x").alias("total"), F.count(F.lit(1)).alias("c")).first()
-            delta = (int(row["d"] or 0) / 1000.0 / n) if n else 0.0
-            tested = t >= first_test
-            converged = tested and delta < tol
+            written, m = store.write_round(run, t, matrix.power_round(m_p, nodes_p, state), measures)
+            delta = graph.delta_of(m["d"], n)
+            log.info("power iteration %s round %d delta %.6f", run, t, delta)
+            converged = t >= first_test and delta < tol
             finished = converged or t >= max_rounds
-            store.log_round(
-                run, t, delta if tested else None, float(row["total"] or 0.0), int(row["c"]), None,
-                finished, converged,
-            )
             state = written.select("i", "x")
-            if finished or (stop_after is not None and t >= stop_after):
+            if stop_after is not None and t >= stop_after:
                 break
     finally:
         m_p.unpersist()
         nodes_p.unpersist()
-    return IterationResult(store, run, t, converged, finished, store.read_round(run, t))
+    return IterationResult(store, run, t, converged, finished, store.read_round(run, t), n, "x", first_test)
 
 
 def power_result(result: IterationResult) -> DataFrame:
