@@ -58,17 +58,24 @@ def file_headers(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
+# Every field is text: an empty field reads as an empty string, never as null.
+NO_NULL_TEXT = "\u0000"
+
+
 def read_header_csv(
     spark: SparkSession,
     paths: str | list[str],
     columns: list[str] | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read CSV files whose first line names their columns, resolving names per file.
 
     Files are grouped by header line and each group is read with its own
     schema, so files whose columns come in another order still line up by
-    name.  ``columns`` picks and orders the columns to return (all text); a
-    file without one of them gives nulls there.  ``file_name`` is added.
+    name.  ``columns`` picks and orders the columns to return (all text; an
+    empty field is an empty string); a file without one of them gives nulls
+    there.  ``file_name`` is added.  ``multiline`` allows quoted fields that
+    span lines, at the cost of reading each file in one task.
     Only the list of distinct headers and their file paths reaches the driver.
     """
     groups: dict[str, list[str]] = defaultdict(list)
@@ -84,6 +91,8 @@ def read_header_csv(
             spark.read.schema(schema)
             .option("header", True)
             .option("enforceSchema", True)
+            .option("nullValue", NO_NULL_TEXT)
+            .option("multiLine", multiline)
             .csv(files)
         )
         wanted = columns or names
