@@ -131,9 +131,48 @@ def round_measures() -> dict:
         "total": stable_sum("rank", "rank total"),
         "nodes": F.count(F.lit(1)),
         "changed": F.count_if(F.col("d") >= 1),
+        "max_change": F.max(F.abs(F.col("rank") - F.col("old_rank"))),
     }
 
 
 def delta_of(thousandths_sum, n: int) -> float:
     """Mean truncated change: summed thousandths / 1000 / N."""
     return (int(thousandths_sum or 0) / 1000.0 / n) if n else 0.0
+
+
+def indexed_entries(lines: DataFrame) -> DataFrame:
+    """Link entries numbered 0..links-1 within their source: ``src, idx, dst``.
+
+    Each line gets the offset of the entries of the node's earlier lines (a
+    node has few lines, so the window per node is small), then its own entries
+    are numbered with ``posexplode``.
+    """
+    from pyspark.sql import Window
+
+    numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
+    w = Window.partitionBy("src").orderBy("line_id").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = numbered.withColumn("offset", F.coalesce(F.sum(F.size("neighbors")).over(w), F.lit(0)))
+    return offsets.select("src", "offset", F.posexplode("neighbors").alias("pos", "dst")).select(
+        "src", (F.col("offset") + F.col("pos")).cast("long").alias("idx"), "dst"
+    )
+
+
+def uniform(seed: int, *cols) -> "F.Column":
+    """A deterministic uniform number in [0, 1) from a hash of ``cols`` and ``seed``."""
+    h = F.xxhash64(F.lit(seed), *cols)
+    return (F.pmod(h, F.lit(1 << 53)).cast("double")) / F.lit(float(1 << 53))
+
+
+def walk_step(walkers: DataFrame, node_table: DataFrame, entries_idx: DataFrame, step: int, seed: int) -> DataFrame:
+    """Move every walker one step: along a uniformly chosen entry of its node's
+    merged list (repeated entries weigh more), or stay on a node without links."""
+    at = walkers.join(node_table.select("node", "links"), "node")
+    pick = at.withColumn(
+        "idx", F.floor(uniform(seed, F.col("walker"), F.lit(step)) * F.col("links")).cast("long")
+    )
+    moving = pick.where(F.col("links") > 0)
+    staying = pick.where(F.col("links") == 0).select("walker", "node")
+    moved = moving.join(entries_idx, (moving["node"] == entries_idx["src"]) & (moving["idx"] == entries_idx["idx"])).select(
+        "walker", F.col("dst").alias("node")
+    )
+    return moved.unionByName(staying)

@@ -90,8 +90,10 @@ def run_pagerank(
     max_rounds: int = 100,
     resume: bool = False,
     stop_after: int | None = None,
+    stop_on: str = "delta",
 ) -> IterationResult:
-    """Undamped PageRank from rank 1 until the mean truncated change is below ``tol``.
+    """Undamped PageRank from rank 1 until the mean truncated change is below ``tol``
+    (or, with ``stop_on="max_change"``, until no rank moves by ``tol`` or more).
 
     Tested from round 1; stops after ``max_rounds`` without converging.  Every
     round is written under ``output_path`` and its delta logged.  With
@@ -113,8 +115,8 @@ def run_pagerank(
     t, converged, finished = done, False, False
     if done:
         state = store.read_round(run, done)
-        delta = graph.delta_of(state.agg(F.sum("d")).first()[0], n)
-        converged = delta < tol
+        last = state.agg(F.sum("d"), F.max(F.abs(F.col("rank") - F.col("old_rank")))).first()
+        converged = graph.delta_of(last[0], n) < tol if stop_on == "delta" else (last[1] or 0.0) < tol
         finished = converged or done >= max_rounds
         state = state.select("node", "rank")
     else:
@@ -124,8 +126,8 @@ def run_pagerank(
             t += 1
             written, m = store.write_round(run, t, graph.rank_round(lines_p, nodes_p, state), graph.round_measures())
             delta = graph.delta_of(m["d"], n)
-            log.info("pagerank %s round %d delta %.6f", run, t, delta)
-            converged = delta < tol
+            log.info("pagerank %s round %d delta %.6f max change %s", run, t, delta, m["max_change"])
+            converged = delta < tol if stop_on == "delta" else (m["max_change"] or 0.0) < tol
             finished = converged or t >= max_rounds
             state = written.select("node", "rank")
             if stop_after is not None and t >= stop_after:
@@ -333,3 +335,74 @@ def transition_pagerank_agreement(spark: SparkSession, tables_dir: str, rounds:
     return result.store.read_all_rounds(result.run, result.rounds).select(
         F.col("round").cast("int").alias("round"), F.col("i").alias("node"), "x"
     )
+
+
+# --- fixed point and random walks ---------------------------------------------
+
+
+def pagerank_fixed_point_check(
+    spark: SparkSession, tables_dir: str, tol: float = 1e-6, max_rounds: int = 60
+) -> DataFrame:
+    """Whether undamped PageRank settles: rounds run until no rank moves by ``tol``
+    (or ``max_rounds``).  Per node: the last rank (the limit estimate), its change
+    in the last round, whether it settled, and whether the whole graph did."""
+    result = run_pagerank(
+        spark, _links(spark, tables_dir), scratch_path(spark, "fixed-point"), tol=tol, max_rounds=max_rounds,
+        stop_on="max_change",
+    )
+    change = F.abs(F.col("rank") - F.col("old_rank"))
+    return result.state.select(
+        "node",
+        "rank",
+        change.alias("last_change"),
+        (change < tol).alias("settled"),
+        F.lit(result.rounds).cast("int").alias("rounds"),
+        F.lit(result.converged).alias("fixed_point"),
+    )
+
+
+def run_random_walks(
+    spark: SparkSession,
+    link_lists: DataFrame,
+    output_path: str,
+    walkers_per_node: int = 16,
+    steps: int = 10,
+    seed: int = 42,
+) -> DataFrame:
+    """Estimate the undamped ranks after ``steps`` rounds from sampled walks.
+
+    Every declared node starts ``walkers_per_node`` walkers; each step a walker
+    follows a uniformly drawn entry of its node's list or, on a node without
+    links, stays.  The expected number of walkers on a node after t steps is
+    ``walkers_per_node`` times its rank after t rounds, so ``visits / walkers``
+    estimates the rank.  Draws come from hashes of (walker, step, seed), so a
+    rerun or a retried task draws the same walk.  Walker positions are written
+    each step to cut lineage.
+    """
+    lines = graph.clean_lines(link_lists)
+    n_parts = _partitions(spark)
+    node_table = _persist(graph.nodes(lines), "node", n_parts)
+    entries_idx = _persist(graph.indexed_entries(lines), "src", n_parts)
+    starts = node_table.where(F.col("declared")).select(
+        "node", F.explode(F.sequence(F.lit(0), F.lit(walkers_per_node - 1))).alias("k")
+    )
+    walkers = starts.select(F.xxhash64("node", "k").alias("walker"), "node")
+    store = RoundStore(spark, output_path)
+    run = RoundStore.new_run_id()
+    try:
+        for step in range(1, steps + 1):
+            moved = graph.walk_step(walkers, node_table, entries_idx, step, seed)
+            walkers, _ = store.write_round(run, step, moved, {"walkers": F.count(F.lit(1))})
+        counts = walkers.groupBy("node").agg(F.count(F.lit(1)).alias("visits"))
+        return node_table.select("node").join(counts, "node", "left").select(
+            "node",
+            F.coalesce("visits", F.lit(0)).cast("long").alias("visits"),
+            (F.coalesce("visits", F.lit(0)) / F.lit(float(walkers_per_node))).alias("estimate"),
+        )
+    finally:
+        entries_idx.unpersist()
+
+
+def approx_pagerank_random_walks(spark: SparkSession, tables_dir: str, steps: int = 10) -> DataFrame:
+    """Random-walk estimate of the undamped PageRank after ``steps`` rounds."""
+    return run_random_walks(spark, _links(spark, tables_dir), scratch_path(spark, "walks"), steps=steps)
