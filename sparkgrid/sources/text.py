@@ -58,10 +58,6 @@ def file_headers(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
-# Every field is text: an empty field reads as an empty string, never as null.
-NO_NULL_TEXT = "\u0000"
-
-
 def read_header_csv(
     spark: SparkSession,
     paths: str | list[str],
@@ -91,7 +87,6 @@ def read_header_csv(
             spark.read.schema(schema)
             .option("header", True)
             .option("enforceSchema", True)
-            .option("nullValue", NO_NULL_TEXT)
             .option("multiLine", multiline)
             .csv(files)
         )
@@ -99,7 +94,9 @@ def read_header_csv(
         parts.append(
             df.select(
                 *[
-                    (F.col(f"`{c}`") if c in names else F.lit(None).cast("string")).alias(c)
+                    (
+                        F.coalesce(F.col(f"`{c}`"), F.lit("")) if c in names else F.lit(None).cast("string")
+                    ).alias(c)
                     for c in wanted
                 ],
                 F.col("_metadata.file_name").alias("file_name"),
