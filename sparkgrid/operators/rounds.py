@@ -16,7 +16,6 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from sparkgrid.session import path_exists
 

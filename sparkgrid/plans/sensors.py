@@ -22,7 +22,7 @@ from sparkgrid.plans.sql_snippets import (
     lenient_time,
 )
 from sparkgrid.sources import sinks
-from sparkgrid.sources.tables import POLLUTION, TRAFFIC, Feed, read_table
+from sparkgrid.sources.tables import POLLUTION, SCHEMAS, TRAFFIC, Feed, read_table
 from sparkgrid.sources.text import read_positional_csv
 
 MONTH = "2014-08"
@@ -49,8 +49,6 @@ def load_raw(spark: SparkSession, path: str | list[str], feed: Feed, input_forma
 
 
 def read_schema(feed: Feed):
-    from sparkgrid.sources.tables import SCHEMAS
-
     return SCHEMAS[feed.table]
 
 
