@@ -1,9 +1,10 @@
 """Keyed merge of reading batches into a curated table.
 
-Two layouts are offered.  *Copy on write* (the default) keeps one current
-copy of the table; *merge on read* writes each batch once as a delta and
-resolves the winning version per key when the table is read, which makes a
-merge a single write at the cost of a grouped read.
+Two layouts are offered.  *Merge on read* (the default) writes each batch once
+as a delta and resolves the winning version per key when the table is read,
+so a merge is a single write and nothing stored is ever replaced.  *Copy on
+write* keeps one current copy of the table, replacing the day partitions a
+batch touches.
 
 In copy on write the curated table is partitioned by the calendar day of ``ts``.  Merging a
 batch rewrites only the days the batch touches: their stored rows are read
@@ -36,7 +37,7 @@ class CuratedTable:
     """A keyed table of readings maintained by :meth:`merge`."""
 
     def __init__(
-        self, spark: SparkSession, path: str, measure: str = "vehicle_count", layout: str = "copy_on_write"
+        self, spark: SparkSession, path: str, measure: str = "vehicle_count", layout: str = "merge_on_read"
     ):
         if layout not in ("copy_on_write", "merge_on_read"):
             raise ValueError(f"unknown layout {layout!r}")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkgrid.operators import graph
+from sparkgrid.sources import sinks
 from sparkgrid.sources.tables import read_table
 
 # Trimmed ids and merged lines as DuckDB views, for the SQL below.
@@ -202,3 +203,14 @@ def approx_distinct_link_targets(
     return declared.join(est, "node", "left").select(
         "node", F.coalesce("targets", F.lit(0)).cast("long").alias("targets")
     )
+
+
+def run_adjacency_ingest_job(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Job entry: adjacency lists (parquet) in; ``<output>/nodes`` (one row per
+    declared node with its merged list), ``<output>/repeated_nodes`` (nodes on
+    more than one line) and ``<output>/trimmed_ids`` (ids changed by trimming)."""
+    sinks.refuse_existing(spark, output_path)
+    raw = spark.read.parquet(input_path)
+    graph.merged_adjacency(graph.clean_lines(raw)).write.parquet(f"{output_path}/nodes")
+    graph.repeated_nodes(raw).write.parquet(f"{output_path}/repeated_nodes")
+    graph.trimmed_ids(raw).write.parquet(f"{output_path}/trimmed_ids")

@@ -22,6 +22,7 @@ from sparkgrid.operators import graph, matrix
 from sparkgrid.operators.rounds import RoundStore
 from sparkgrid.operators.slots import top_k
 from sparkgrid.session import scratch_path
+from sparkgrid.sources import sinks
 from sparkgrid.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -197,6 +198,20 @@ def pagerank_round(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.state.select("node", "rank", "old_rank", F.lit(delta).cast("double").alias("delta"))
 
 
+def run_pagerank_round_job(spark: SparkSession, input_path: str, output_path: str) -> float:
+    """Job entry: one round from rank 1 over adjacency lists (parquet).  Writes the
+    new state as ``node<TAB>rank<TAB>neighbours`` lines under ``<output>/state``
+    (no neighbour part for nodes known only as targets) and returns the delta;
+    the round's snapshot stays under ``<output>/rounds``."""
+    sinks.refuse_existing(spark, f"{output_path}/state")
+    links = spark.read.parquet(input_path)
+    result = run_pagerank(spark, links, f"{output_path}/rounds", max_rounds=1)
+    merged = graph.merged_adjacency(graph.clean_lines(links)).select("node", "neighbors")
+    state = result.state.select("node", "rank").join(merged, "node", "left")
+    sinks.write_lines(sinks.rank_state_lines(state), f"{output_path}/state")
+    return graph.delta_of(result.state.agg(F.sum("d")).first()[0], result.n)
+
+
 def convergence_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stopping measure between the states before and after round 1:
     ``delta``, nodes compared and N (declared nodes)."""

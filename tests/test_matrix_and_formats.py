@@ -193,3 +193,24 @@ def test_answers_do_not_depend_on_partitioning(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+def test_job_entry_points_write_their_side_outputs(spark, data_root, tmp_out):
+    from sparkgrid.plans import graphs, ranking
+
+    tables = os.path.join(data_root, "sf0.001")
+    out = os.path.join(tmp_out, "coo")
+    matrices.run_coo_ingest_job(spark, f"{tables}/int_cells.parquet", out, input_format="parquet")
+    assert spark.read.parquet(out + "/operands").count() == matrices.coo_matrix_ingest(spark, tables).count()
+    assert spark.read.parquet(out + "/quarantine").count() == matrices.coo_quarantine(spark, tables).count()
+    out = os.path.join(tmp_out, "adj")
+    graphs.run_adjacency_ingest_job(spark, f"{tables}/link_lists.parquet", out)
+    assert spark.read.parquet(out + "/nodes").count() == graphs.adjacency_list_ingest(spark, tables).count()
+    out = os.path.join(tmp_out, "round")
+    delta = ranking.run_pagerank_round_job(spark, f"{tables}/link_lists.parquet", out)
+    state = parse_rank_state_lines(spark.read.text(out + "/state"))
+    want = {r["node"]: r["rank"] for r in ranking.pagerank_round(spark, tables).collect()}
+    assert {r["node"]: r["rank"] for r in state.collect()} == want
+    assert delta == ranking.pagerank_round(spark, tables).first()["delta"]
+    with pytest.raises(Exception):
+        matrices.run_matrix_multiply_job(spark, f"{tables}/int_cells.parquet", out + "/state", input_format="parquet")
