@@ -86,40 +86,50 @@ def transition_cells(lines: DataFrame) -> DataFrame:
     """Column-stochastic cells: ``w = entries src->dst / links of src`` per (dst, src)."""
     out = nodes(lines).where(F.col("links") > 0).select(F.col("node").alias("src"), "links")
     return link_counts(lines).join(out, "src").select(
-        "dst", "src", (F.col("n") / F.col("links")).alias("w")
+        "dst", "src", F.try_divide(F.col("n"), F.col("links")).alias("w")
     )
 
 
 def initial_ranks(node_table: DataFrame) -> DataFrame:
-    """Rank 1.0 for declared nodes and 0.0 for nodes known only as targets."""
+    """Start state: every node with its link count, rank 1.0 for declared nodes and
+    0.0 for nodes known only as targets."""
     return node_table.select(
-        "node", F.when(F.col("declared"), F.lit(1.0)).otherwise(F.lit(0.0)).alias("rank")
+        "node", "links", F.when(F.col("declared"), F.lit(1.0)).otherwise(F.lit(0.0)).alias("rank")
     )
 
 
-def contributions(lines: DataFrame, node_table: DataFrame, state: DataFrame) -> DataFrame:
-    """The share ``rank / links`` each node sends along each of its entries: ``src, dst, share``."""
-    senders = state.join(node_table.where(F.col("links") > 0), "node").select(
-        F.col("node").alias("src"), (F.col("rank") / F.col("links")).alias("share")
+def contributions(lines: DataFrame, state: DataFrame) -> DataFrame:
+    """The share ``rank / links`` each node sends along each of its entries: ``src, dst, share``.
+
+    ``state`` carries ``node, links, rank``; only nodes with links send.
+    """
+    # try_divide: the filter removes nodes without links, but the optimizer may
+    # fold the division for them first (links is a literal 0 for target-only nodes).
+    senders = state.where(F.col("links") > 0).select(
+        F.col("node").alias("src"), F.try_divide(F.col("rank"), F.col("links")).alias("share")
     )
     return lines.join(senders, "src").select("src", F.explode("neighbors").alias("dst"), "share")
 
 
-def rank_round(lines: DataFrame, node_table: DataFrame, state: DataFrame) -> DataFrame:
+def rank_round(lines: DataFrame, state: DataFrame) -> DataFrame:
     """One undamped round: ``r'(v) = sum of shares into v``, plus ``r(v)`` when v has
-    no links.  Returns ``node, rank, old_rank, d`` where ``d`` is the truncated
-    change in thousandths; nodes missing from ``state`` start from 0."""
+    no links.
+
+    ``state`` holds every node (declared and target-only) with ``links`` and
+    ``rank``, so the round is one join to the lines and one to the summed
+    inflow.  Returns ``node, links, rank, old_rank, d`` where ``d`` is the
+    truncated change in thousandths.
+    """
     inflow = (
-        contributions(lines, node_table, state)
+        contributions(lines, state)
         .groupBy(F.col("dst").alias("node"))
         .agg(stable_sum("share", "rank inflow").alias("inflow"))
     )
-    old = F.coalesce(F.col("rank"), F.lit(0.0))
+    old = F.col("rank")
     new = F.coalesce(F.col("inflow"), F.lit(0.0)) + F.when(F.col("links") == 0, old).otherwise(F.lit(0.0))
     return (
-        node_table.join(state, "node", "left")
-        .join(inflow, "node", "left")
-        .select("node", new.alias("rank"), old.alias("old_rank"))
+        state.join(inflow, "node", "left")
+        .select("node", "links", new.alias("rank"), old.alias("old_rank"))
         .withColumn("d", thousandths("old_rank", "rank"))
     )
 

@@ -206,22 +206,16 @@ def start_state(node_table: DataFrame, x0: DataFrame) -> DataFrame:
     return node_table.join(xv, "i", "left").select("i", F.coalesce("x0", F.lit(0.0)).alias("x"))
 
 
-def power_round(m: DataFrame, node_table: DataFrame, state: DataFrame) -> DataFrame:
+def power_round(m: DataFrame, state: DataFrame) -> DataFrame:
     """One round ``x_t(i) = sum_j M(i, j) x_{t-1}(j)`` over every node (0 if nothing pairs).
 
-    ``m`` has merged ``i, j, w``; ``state`` has ``i, x``.  Returns
-    ``i, x, old_x, d`` with ``d`` the truncated change in thousandths.
+    ``m`` has merged ``i, j, w``; ``state`` has ``i, x`` for every node.
+    Returns ``i, x, old_x, d`` with ``d`` the truncated change in thousandths.
     """
     prev = state.select(F.col("i").alias("j"), F.col("x").alias("xj"))
     sums = m.join(prev, "j").groupBy("i").agg(stable_sum(F.col("w") * F.col("xj"), "x <- M x").alias("y"))
-    old = state.select("i", F.col("x").alias("old_x"))
     return (
-        node_table.join(sums, "i", "left")
-        .join(old, "i", "left")
-        .select(
-            "i",
-            F.coalesce("y", F.lit(0.0)).alias("x"),
-            F.coalesce("old_x", F.lit(0.0)).alias("old_x"),
-        )
+        state.join(sums, "i", "left")
+        .select("i", F.coalesce("y", F.lit(0.0)).alias("x"), F.col("x").alias("old_x"))
         .withColumn("d", thousandths("old_x", "x"))
     )

@@ -162,7 +162,7 @@ def rank_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shares sent along each distinct link in round 1, when every declared node holds 1.0."""
     lines = _lines(spark, tables_dir)
     node_table = graph.nodes(lines)
-    shares = graph.contributions(lines, node_table, graph.initial_ranks(node_table))
+    shares = graph.contributions(lines, graph.initial_ranks(node_table))
     return shares.groupBy("src", "dst").agg(F.sum("share").alias("share"))
 
 

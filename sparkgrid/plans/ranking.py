@@ -109,33 +109,31 @@ def run_pagerank(
     if done == 0:
         graph.clean_lines(link_lists).write.mode("overwrite").parquet(graph_path)
         graph.nodes(spark.read.parquet(graph_path)).write.mode("overwrite").parquet(nodes_path)
-    n_parts = _partitions(spark)
-    lines_p = _persist(spark.read.parquet(graph_path), "src", n_parts)
-    nodes_p = _persist(spark.read.parquet(nodes_path), "node", n_parts)
-    n = nodes_p.where(F.col("declared")).count()
+    lines_p = _persist(spark.read.parquet(graph_path), "src", _partitions(spark))
+    node_table = spark.read.parquet(nodes_path)
+    n = node_table.where(F.col("declared")).count()
     t, converged, finished = done, False, False
     if done:
         state = store.read_round(run, done)
         last = state.agg(F.sum("d"), F.max(F.abs(F.col("rank") - F.col("old_rank")))).first()
         converged = graph.delta_of(last[0], n) < tol if stop_on == "delta" else (last[1] or 0.0) < tol
         finished = converged or done >= max_rounds
-        state = state.select("node", "rank")
+        state = state.select("node", "links", "rank")
     else:
-        state = graph.initial_ranks(nodes_p)
+        state = graph.initial_ranks(node_table)
     try:
         while not finished and t < max_rounds:
             t += 1
-            written, m = store.write_round(run, t, graph.rank_round(lines_p, nodes_p, state), graph.round_measures())
+            written, m = store.write_round(run, t, graph.rank_round(lines_p, state), graph.round_measures())
             delta = graph.delta_of(m["d"], n)
             log.info("pagerank %s round %d delta %.6f max change %s", run, t, delta, m["max_change"])
             converged = delta < tol if stop_on == "delta" else (m["max_change"] or 0.0) < tol
             finished = converged or t >= max_rounds
-            state = written.select("node", "rank")
+            state = written.select("node", "links", "rank")
             if stop_after is not None and t >= stop_after:
                 break
     finally:
         lines_p.unpersist()
-        nodes_p.unpersist()
     return IterationResult(store, run, t, converged, finished, store.read_round(run, t), n, "rank", 1)
 
 
@@ -253,10 +251,9 @@ def run_power_iteration(
     if done == 0:
         matrix.merge_weights(cells).write.mode("overwrite").parquet(m_path)
         matrix.vector_nodes(spark.read.parquet(m_path), start).write.mode("overwrite").parquet(nodes_path)
-    n_parts = _partitions(spark)
-    m_p = _persist(spark.read.parquet(m_path), "j", n_parts)
-    nodes_p = _persist(spark.read.parquet(nodes_path), "i", n_parts)
-    n = nodes_p.count()
+    m_p = _persist(spark.read.parquet(m_path), "j", _partitions(spark))
+    node_table = spark.read.parquet(nodes_path)
+    n = node_table.count()
     measures = {"d": F.sum("d")}
     t, converged, finished = done, False, False
     if done:
@@ -266,11 +263,11 @@ def run_power_iteration(
         finished = converged or done >= max_rounds
         state = state.select("i", "x")
     else:
-        state = matrix.start_state(nodes_p, start)
+        state = matrix.start_state(node_table, start)
     try:
         while not finished and t < max_rounds:
             t += 1
-            written, m = store.write_round(run, t, matrix.power_round(m_p, nodes_p, state), measures)
+            written, m = store.write_round(run, t, matrix.power_round(m_p, state), measures)
             delta = graph.delta_of(m["d"], n)
             log.info("power iteration %s round %d delta %.6f", run, t, delta)
             converged = t >= first_test and delta < tol
@@ -280,7 +277,6 @@ def run_power_iteration(
                 break
     finally:
         m_p.unpersist()
-        nodes_p.unpersist()
     return IterationResult(store, run, t, converged, finished, store.read_round(run, t), n, "x", first_test)
 
 

@@ -181,8 +181,8 @@ def test_contributions_are_partition_independent(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     lines = graph.clean_lines(spark.read.parquet(f"{tables}/link_lists.parquet"))
     nodes = graph.nodes(lines)
-    a = graph.rank_round(lines, nodes, graph.initial_ranks(nodes))
-    b = graph.rank_round(lines.repartition(3), nodes.repartition(5), graph.initial_ranks(nodes).repartition(2))
+    a = graph.rank_round(lines, graph.initial_ranks(nodes))
+    b = graph.rank_round(lines.repartition(3), graph.initial_ranks(nodes).repartition(2))
     ra = {r["node"]: r["rank"] for r in a.collect()}
     rb = {r["node"]: r["rank"] for r in b.collect()}
     assert ra.keys() == rb.keys()
