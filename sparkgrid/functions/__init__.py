@@ -7,6 +7,7 @@ from sparkgrid.functions.numeric import (
     stable_sum,
     thousandths,
 )
+from sparkgrid.functions.time import hour_start, in_typed_slot, micros_between
 from sparkgrid.functions.text import (
     decimal_text,
     full_match,
@@ -25,6 +26,9 @@ __all__ = [
     "exact_sum",
     "full_match",
     "half_up",
+    "hour_start",
+    "in_typed_slot",
+    "micros_between",
     "in_slot",
     "integer_text",
     "lenient_timestamp",

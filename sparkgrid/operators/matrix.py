@@ -219,3 +219,23 @@ def power_round(m: DataFrame, state: DataFrame) -> DataFrame:
         .select("i", F.coalesce("y", F.lit(0.0)).alias("x"), F.col("x").alias("old_x"))
         .withColumn("d", thousandths("old_x", "x"))
     )
+
+
+def align_vectors(old: DataFrame, new: DataFrame, key: str = "i", value: str = "x") -> DataFrame:
+    """Two vectors side by side over the union of their keys: ``key, old, new``,
+    with 0 where a side has no entry (full outer join on the key)."""
+    a = old.select(key, F.col(value).alias("old"))
+    b = new.select(key, F.col(value).alias("new"))
+    return a.join(b, key, "full").select(
+        key, F.coalesce("old", F.lit(0.0)).alias("old"), F.coalesce("new", F.lit(0.0)).alias("new")
+    )
+
+
+def mean_truncated_change(old: DataFrame, new: DataFrame, n: int, key: str = "i", value: str = "x") -> DataFrame:
+    """One row: ``delta`` = sum of per-key changes truncated to thousandths / 1000 / n,
+    and the number of keys compared."""
+    aligned = align_vectors(old, new, key, value)
+    return aligned.agg(
+        (F.sum(thousandths("old", "new")) / F.lit(1000.0) / F.lit(float(n))).alias("delta"),
+        F.count(F.lit(1)).alias("nodes"),
+    )

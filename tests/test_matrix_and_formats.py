@@ -214,3 +214,20 @@ def test_job_entry_points_write_their_side_outputs(spark, data_root, tmp_out):
     assert delta == ranking.pagerank_round(spark, tables).first()["delta"]
     with pytest.raises(Exception):
         matrices.run_matrix_multiply_job(spark, f"{tables}/int_cells.parquet", out + "/state", input_format="parquet")
+
+
+def test_typed_slot_and_vector_alignment(spark):
+    from sparkgrid.functions.time import in_typed_slot
+
+    df = spark.createDataFrame(
+        [("2014-08-31 08:59:59",), ("2014-09-01 08:00:00",), ("2014-08-01 09:00:00",), ("2014-12-31 08:30:00",)],
+        "t string",
+    ).select(F.col("t").cast("timestamp_ntz").alias("t"))
+    assert [r[0] for r in df.select(in_typed_slot("t", "2014-08", 8)).collect()] == [True, False, False, False]
+    assert [r[0] for r in df.select(in_typed_slot("t", "2014-12", 8)).collect()] == [False, False, False, True]
+    old = spark.createDataFrame([(0, 1.0), (1, 1.0)], "i bigint, x double")
+    new = spark.createDataFrame([(1, 1.0005), (2, 0.25)], "i bigint, x double")
+    got = {r["i"]: (r["old"], r["new"]) for r in matrix.align_vectors(old, new).collect()}
+    assert got == {0: (1.0, 0.0), 1: (1.0, 1.0005), 2: (0.0, 0.25)}
+    row = matrix.mean_truncated_change(old, new, 2).first()
+    assert row["delta"] == pytest.approx((1000 + 0 + 250) / 1000 / 2) and row["nodes"] == 3
