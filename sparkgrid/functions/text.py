@@ -46,8 +46,14 @@ def slot_pattern(month: str, hour: int, separator: str) -> str:
 
 
 def in_slot(c: Column | str, month: str, hour: int, separator: str) -> Column:
-    """Whether a timestamp text falls in the (month, hour) slot, by text pattern."""
-    return full_match(c, slot_pattern(month, hour, separator))
+    """Whether a timestamp text falls in the (month, hour) slot, by text pattern.
+
+    The pattern starts with the literal month, so a ``startswith`` test is
+    implied; stating it lets a parquet scan skip row groups whose time texts
+    all lie outside the month, which a regular expression cannot do.
+    """
+    pattern = slot_pattern(month, hour, separator)
+    return _col(c).startswith(f"{month}-") & full_match(c, pattern)
 
 
 def integer_text(c: Column | str) -> Column:
