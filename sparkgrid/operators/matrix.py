@@ -63,6 +63,19 @@ def operands(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     return a, b
 
 
+def raw_operands(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Usable cells split into ``A(i, k, av)`` and ``B(k, j, bv)`` without merging copies.
+
+    A product is bilinear, so summing ``av * bv`` over every pair of copies
+    equals multiplying the merged cells; skipping the merge saves a shuffle of
+    each operand by cell before the shuffle by inner index.
+    """
+    usable = usable_cells(cells)
+    a = usable.where(F.col("operand") == "a").select("i", F.col("j").alias("k"), F.col("v").alias("av"))
+    b = usable.where(F.col("operand") == "b").select(F.col("i").alias("k"), "j", F.col("v").alias("bv"))
+    return a, b
+
+
 def pair_terms(a: DataFrame, b: DataFrame) -> DataFrame:
     """Every pairing of ``A(i, k)`` with ``B(k, j)`` and its 64-bit term."""
     return a.join(b, "k").select("i", "k", "j", "av", "bv", exact_product("av", "bv", "matrix term").alias("term"))
