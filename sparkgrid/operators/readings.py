@@ -54,6 +54,23 @@ def valid_readings(raw: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def distinct_valid_readings(raw: DataFrame, feed: Feed) -> DataFrame:
+    """:func:`valid_readings` with exact repeated rows (equal in every raw column)
+    counted once.
+
+    Validity depends only on the row itself, so rows are validated first and
+    only valid rows take part in the de-duplicating shuffle.
+    """
+    kept = classify(raw, feed).where(F.col("reason").isNull()).dropDuplicates(feed.raw_columns())
+    return kept.select(
+        feed.key().alias(feed.key_name),
+        "ts",
+        F.col("measure").alias(feed.measure),
+        "file_name",
+        "received_at",
+    )
+
+
 def quarantined_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """Non-header rows that are not valid readings, unchanged, with their reason."""
     return (
@@ -62,7 +79,3 @@ def quarantined_rows(raw: DataFrame, feed: Feed) -> DataFrame:
         .select(*feed.raw_columns(), "reason")
     )
 
-
-def distinct_rows(raw: DataFrame) -> DataFrame:
-    """Rows with exact repeats (equal in every column) collapsed to one."""
-    return raw.dropDuplicates()

@@ -67,8 +67,9 @@ def pollution_anomaly_flags(
     flagged when its robust score ``0.6745 * |x - median| / MAD`` exceeds
     ``threshold``; with a zero MAD any departure from the median is flagged.
     """
-    raw = readings.distinct_rows(read_table(spark, tables_dir, POLLUTION.table))
-    valid = readings.valid_readings(raw, POLLUTION).withColumn("hod", F.hour("ts"))
+    valid = readings.distinct_valid_readings(read_table(spark, tables_dir, POLLUTION.table), POLLUTION).withColumn(
+        "hod", F.hour("ts")
+    )
     med = valid.groupBy("source", "hod").agg(F.percentile_approx("co_index", 0.5, accuracy).alias("median"))
     dev = valid.join(med, ["source", "hod"]).withColumn("dev", F.abs(F.col("co_index") - F.col("median")))
     mad = dev.groupBy("source", "hod").agg(F.percentile_approx("dev", 0.5, accuracy).alias("mad"))
@@ -91,8 +92,9 @@ def sensor_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 4, se
     daily shape fall together (hours without readings count as average).
     K-means runs in Spark ML.  Returns the cluster and the profile's peak hour.
     """
-    raw = readings.distinct_rows(read_table(spark, tables_dir, TRAFFIC.table))
-    valid = readings.valid_readings(raw, TRAFFIC).withColumn("hod", F.hour("ts"))
+    valid = readings.distinct_valid_readings(read_table(spark, tables_dir, TRAFFIC.table), TRAFFIC).withColumn(
+        "hod", F.hour("ts")
+    )
     per_hour = valid.groupBy("report_id", "hod").agg(
         F.avg("vehicle_count").alias("m"), F.count(F.lit(1)).alias("n")
     )

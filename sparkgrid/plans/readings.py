@@ -33,7 +33,7 @@ def _pollution(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _valid(spark: SparkSession, tables_dir: str, distinct: bool = False) -> DataFrame:
     raw = _traffic(spark, tables_dir)
     if distinct:
-        raw = readings.distinct_rows(raw)
+        return readings.distinct_valid_readings(raw, TRAFFIC)
     return readings.valid_readings(raw, TRAFFIC)
 
 
@@ -205,7 +205,7 @@ def traffic_pollution_hourly(
     """For each clock hour of the span: city-wide vehicle total beside the mean
     carbon monoxide index and its reading count (null mean when none)."""
     traffic = _valid(spark, tables_dir, distinct=True)
-    pollution = readings.valid_readings(readings.distinct_rows(_pollution(spark, tables_dir)), POLLUTION)
+    pollution = readings.distinct_valid_readings(_pollution(spark, tables_dir), POLLUTION)
     t = traffic.groupBy(hour_start("ts").alias("hour_start")).agg(exact_sum("vehicle_count").alias("vehicles"))
     p = pollution.groupBy(hour_start("ts").alias("hour_start")).agg(
         F.avg("co_index").alias("co_mean"), F.count(F.lit(1)).alias("co_readings")
@@ -265,8 +265,11 @@ SELECT regr_slope(speed, c) AS slope, regr_intercept(speed, c) AS intercept, pow
 
 def traffic_speed_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares line of mean speed on vehicle count over distinct valid readings."""
-    raw = readings.distinct_rows(_traffic(spark, tables_dir))
-    valid = readings.classify(raw, TRAFFIC).where(F.col("reason").isNull() & full_match("speed_mean", "[0-9]+"))
+    valid = (
+        readings.classify(_traffic(spark, tables_dir), TRAFFIC)
+        .where(F.col("reason").isNull() & full_match("speed_mean", "[0-9]+"))
+        .dropDuplicates(TRAFFIC.raw_columns())
+    )
     data = valid.select(F.col("speed_mean").cast("double").alias("speed"), F.col("measure").cast("double").alias("c"))
     return least_squares(data, "speed", "c", "n")
 
