@@ -121,10 +121,11 @@ def run_pagerank(
         state = state.select("node", "links", "rank")
     else:
         state = graph.initial_ranks(node_table)
+    measures = graph.round_measures()
     try:
         while not finished and t < max_rounds:
             t += 1
-            written, m = store.write_round(run, t, graph.rank_round(lines_p, state), graph.round_measures())
+            written, m = store.write_round(run, t, graph.rank_round(lines_p, state), measures)
             delta = graph.delta_of(m["d"], n)
             log.info("pagerank %s round %d delta %.6f max change %s", run, t, delta, m["max_change"])
             converged = delta < tol if stop_on == "delta" else (m["max_change"] or 0.0) < tol
