@@ -28,6 +28,18 @@ def clean_lines(link_lists: DataFrame) -> DataFrame:
     )
 
 
+def sink_empty_lists(lines: DataFrame, sink: str = "") -> DataFrame:
+    """Give every declared node without any link one link to the node ``sink``.
+
+    This reproduces the original text format's behaviour, where a node written
+    with an empty list reads back with a single empty-named neighbour that then
+    collects its rank.
+    """
+    totals = lines.groupBy("src").agg(F.sum(F.size("neighbors")).alias("n"))
+    empty = totals.where(F.col("n") == 0).select("src", F.array(F.lit(sink)).alias("neighbors"))
+    return lines.join(empty.select("src"), "src", "left_anti").unionByName(empty)
+
+
 def entries(lines: DataFrame) -> DataFrame:
     """One row per link entry: ``src``, ``dst``."""
     return lines.select("src", F.explode("neighbors").alias("dst"))

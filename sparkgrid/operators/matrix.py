@@ -46,18 +46,31 @@ def unusable_cells(cells: DataFrame) -> DataFrame:
     return cells.where(~F.coalesce(ok, F.lit(False)))
 
 
-def merged_cells(cells: DataFrame) -> DataFrame:
-    """One row per (operand, i, j): the exact sum of its values and its copy count."""
-    return (
+def merged_cells(cells: DataFrame, duplicates: str = "sum") -> DataFrame:
+    """One row per (operand, i, j): the exact sum of its values and its copy count.
+
+    ``duplicates="error"`` fails the job instead when a cell is given more than once.
+    """
+    if duplicates not in ("sum", "error"):
+        raise ValueError(f"unknown duplicates mode {duplicates!r}")
+    merged = (
         usable_cells(cells)
         .groupBy("operand", "i", "j")
         .agg(exact_sum("v", "cell sum").alias("v"), F.count(F.lit(1)).alias("copies"))
     )
+    if duplicates == "error":
+        merged = merged.withColumn(
+            "v",
+            F.when(F.col("copies") > 1, F.raise_error(F.lit("a matrix cell is given more than once"))).otherwise(
+                F.col("v")
+            ),
+        )
+    return merged
 
 
-def operands(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+def operands(cells: DataFrame, duplicates: str = "sum") -> tuple[DataFrame, DataFrame]:
     """Left operand ``A(i, k, av)`` and right operand ``B(k, j, bv)`` after merging copies."""
-    merged = merged_cells(cells)
+    merged = merged_cells(cells, duplicates)
     a = merged.where(F.col("operand") == "a").select("i", F.col("j").alias("k"), F.col("v").alias("av"))
     b = merged.where(F.col("operand") == "b").select(F.col("i").alias("k"), "j", F.col("v").alias("bv"))
     return a, b

@@ -92,10 +92,15 @@ def run_pagerank(
     resume: bool = False,
     stop_after: int | None = None,
     stop_on: str = "delta",
+    dangling: str = "retain",
 ) -> IterationResult:
     """Undamped PageRank from rank 1 until the mean truncated change is below ``tol``
     (or, with ``stop_on="max_change"``, until no rank moves by ``tol`` or more).
 
+    ``dangling="retain"`` lets nodes without links keep their rank;
+    ``dangling="sink"`` sends the rank of declared nodes without links to a node
+    with an empty id instead (see :func:`graph.sink_empty_lists`).
+
     Tested from round 1; stops after ``max_rounds`` without converging.  Every
     round is written under ``output_path`` and its delta logged.  With
     ``resume`` the latest run continues from its last complete round (a
@@ -106,8 +111,13 @@ def run_pagerank(
     run, done = _start(store, resume)
     graph_path = store.side_path(run, "graph")
     nodes_path = store.side_path(run, "nodes")
+    if dangling not in ("retain", "sink"):
+        raise ValueError(f"unknown dangling mode {dangling!r}")
     if done == 0:
-        graph.clean_lines(link_lists).write.mode("overwrite").parquet(graph_path)
+        lines = graph.clean_lines(link_lists)
+        if dangling == "sink":
+            lines = graph.sink_empty_lists(lines)
+        lines.write.mode("overwrite").parquet(graph_path)
         graph.nodes(spark.read.parquet(graph_path)).write.mode("overwrite").parquet(nodes_path)
     lines_p = _persist(spark.read.parquet(graph_path), "src", _partitions(spark))
     node_table = spark.read.parquet(nodes_path)

@@ -46,6 +46,13 @@ def test_repeated_cells_are_summed(spark):
     assert _dense(matrix.multiply(A, B).collect()) == {(0, 0): 20}
 
 
+def test_duplicates_can_be_refused(spark):
+    cells = _cells(spark, [("a", 0, 0, 2), ("a", 0, 0, 2), ("b", 0, 0, 5)])
+    A, B = matrix.operands(cells, duplicates="error")
+    with pytest.raises(Exception):
+        matrix.multiply(A, B).collect()
+
+
 def test_overflow_fails_instead_of_wrapping(spark):
     big = 2**62
     A, B = matrix.operands(_cells(spark, [("a", 0, 0, big), ("b", 0, 0, 4)]))

@@ -188,3 +188,9 @@ def test_contributions_are_partition_independent(spark, data_root):
     assert ra.keys() == rb.keys()
     assert all(ra[k] == pytest.approx(rb[k]) for k in ra)
     assert sum(ra.values()) == pytest.approx(nodes.where(F.col("declared")).count())
+
+
+def test_sink_mode_sends_rank_of_empty_lists_to_the_empty_node(spark, tmp_out):
+    res = ranking.run_pagerank(spark, _links_df(spark, [("1", ["2"]), ("2", [])]), tmp_out, dangling="sink")
+    got = {r["node"]: r["rank"] for r in res.state.collect()}
+    assert got == {"1": 0.0, "2": 0.0, "": 2.0} and res.converged
