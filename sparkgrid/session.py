@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -45,9 +44,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def build_session(app: str = "sparkgrid", master: str | None = None) -> SparkSession:
-    """A session with adaptive execution on and the web UI off."""
+    """A session with adaptive execution on and the web UI off.
+
+    The master comes from ``master``, else from the submitting environment
+    (``spark-submit`` sets ``spark.master``), else a local session is made.
+    """
+    from pyspark import SparkConf
+
     builder = SparkSession.builder.appName(app)
-    if master or not os.environ.get("SPARK_MASTER"):
+    if master or not SparkConf().get("spark.master", None):
         builder = builder.master(master or "local[*]")
     return (
         builder.config("spark.ui.enabled", "false")
