@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkgrid.functions.text import trim_ws
 from sparkgrid.operators import graph
 from sparkgrid.sources import sinks
 from sparkgrid.sources.tables import read_table
@@ -98,32 +99,43 @@ def trimmed_id_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_graph_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size and dirt of the link graph in one row.
 
-    Each measure is a global aggregate; they are stacked as (name, value) rows
-    and pivoted into one row, so no join is needed to put them side by side.
+    Line counts, link counts, self-links and trimmed ids come from one pass
+    over the raw lines with array functions (no explode); declared nodes,
+    target-only nodes and distinct links need their own grouped passes.  The
+    global aggregates are stacked as (name, value) rows and pivoted into one
+    row, so no join puts them side by side.
     """
     raw = read_table(spark, tables_dir, "link_lists")
+    node_id = trim_ws("node")
+    nbrs = F.coalesce(F.col("neighbors"), F.array().cast("array<string>"))
+    per_line = raw.agg(
+        F.count(F.lit(1)).cast("long").alias("lines"),
+        F.sum(F.size(nbrs)).cast("long").alias("links"),
+        F.sum(F.size(F.filter(nbrs, lambda x: trim_ws(x) == node_id))).cast("long").alias("self_links"),
+        (
+            F.count_if(F.col("node") != node_id)
+            + F.coalesce(F.sum(F.size(F.filter(nbrs, lambda x: trim_ws(x) != x))), F.lit(0))
+        ).cast("long").alias("trimmed_ids"),
+    )
+    names = ["lines", "links", "self_links", "trimmed_ids"]
+    stacked = per_line.select(
+        F.explode(F.array(*[F.struct(F.lit(n).alias("name"), F.col(n).alias("value")) for n in names])).alias("m")
+    ).select("m.name", "m.value")
     lines = graph.clean_lines(raw)
-    ent = graph.entries(lines)
     node_table = graph.nodes(lines)
 
     def one(name: str, df: DataFrame, value) -> DataFrame:
         return df.agg(value.cast("long").alias("value")).select(F.lit(name).alias("name"), "value")
 
-    parts = [
-        one("lines", raw, F.count(F.lit(1))),
+    for part in (
         one("declared", node_table, F.count_if(F.col("declared"))),
         one("target_only", node_table, F.count_if(~F.col("declared"))),
         one("no_links", node_table, F.count_if(F.col("declared") & (F.col("links") == 0))),
-        one("links", ent, F.count(F.lit(1))),
-        one("self_links", ent, F.count_if(F.col("src") == F.col("dst"))),
         one("distinct_links", graph.link_counts(lines), F.count(F.lit(1))),
-        one("trimmed_ids", graph.trimmed_ids(raw), F.count(F.lit(1))),
-    ]
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    names = ["lines", "declared", "target_only", "no_links", "links", "self_links", "distinct_links", "trimmed_ids"]
-    wide = stacked.groupBy().pivot("name", names).agg(F.first("value"))
+    ):
+        stacked = stacked.unionByName(part)
+    all_names = names + ["declared", "target_only", "no_links", "distinct_links"]
+    wide = stacked.groupBy().pivot("name", all_names).agg(F.first("value"))
     return wide.select(
         "lines",
         "declared",
