@@ -25,7 +25,7 @@ from sparkgrid.session import build_session
 from sparkgrid.sources.tables import POLLUTION, TRAFFIC
 
 
-def main(argv: list[str] | None = None) -> None:
+def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="sparkgrid", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     p.add_argument("job")
     p.add_argument("input")
@@ -35,8 +35,11 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--dense", action="store_true")
     p.add_argument("--resume", action="store_true")
     p.add_argument("--master", default=None)
-    a = p.parse_args(argv)
-    spark = build_session(master=a.master)
+    return p
+
+
+def run(spark, a: argparse.Namespace) -> str:
+    """Run one job on an existing session; returns a one-line summary."""
     feed = TRAFFIC if a.feed == "traffic" else POLLUTION
     fmt = a.format or "parquet"
     if a.job == "busiest-sensor":
@@ -57,14 +60,23 @@ def main(argv: list[str] | None = None) -> None:
         graphs.run_adjacency_ingest_job(spark, a.input, a.output)
     elif a.job == "pagerank":
         r = ranking.run_pagerank_job(spark, a.input, a.output, resume=a.resume)
-        print(f"rounds={r.rounds} converged={r.converged} run={r.run}")
+        return f"rounds={r.rounds} converged={r.converged} run={r.run}"
     elif a.job == "power-iteration":
         m, x = a.input.split(",", 1)
         r = ranking.run_power_iteration_job(spark, m, x, a.output, resume=a.resume)
-        print(f"rounds={r.rounds} converged={r.converged} run={r.run}")
+        return f"rounds={r.rounds} converged={r.converged} run={r.run}"
     else:
-        p.error(f"unknown job {a.job!r}")
-    spark.stop()
+        raise ValueError(f"unknown job {a.job!r}")
+    return f"{a.job}: written to {a.output}"
+
+
+def main(argv: list[str] | None = None) -> None:
+    a = parser().parse_args(argv)
+    spark = build_session(master=a.master)
+    try:
+        print(run(spark, a))
+    finally:
+        spark.stop()
 
 
 if __name__ == "__main__":

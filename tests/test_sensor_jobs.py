@@ -155,3 +155,17 @@ def test_text_rules(spark):
     assert [r["d"] for r in rows] == [12.0, None, None, None, 7.0]
     assert [r["strict"] for r in rows] == [False, False, False, False, False]
     assert [r["lenient"] for r in rows] == [False, False, True, False, True]
+
+
+def test_command_line_jobs(spark, data_root, tmp_out):
+    from sparkgrid.__main__ import parser, run
+
+    tables = os.path.join(data_root, "sf0.001")
+    out = os.path.join(tmp_out, "cli-busiest")
+    run(spark, parser().parse_args(["busiest-sensor", f"{tables}/traffic_readings.parquet", out]))
+    want = sensors.busiest_traffic_sensor(spark, tables).first()
+    assert _lines(spark, out + "/result") == [f"{want['report_id']}\t{want['total']}"]
+    summary = run(spark, parser().parse_args(["pagerank", f"{tables}/link_lists.parquet", os.path.join(tmp_out, "pr")]))
+    assert summary.startswith("rounds=") and "converged=True" in summary
+    with pytest.raises(ValueError):
+        run(spark, parser().parse_args(["no-such-job", "a", "b"]))
