@@ -1,0 +1,34 @@
+"""Connected components of a large graph, by joins alone."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sparkgrid.session import scratch_path
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, root) of every node of the links (a, b) but the roots; a root is its component's least node.
+
+    Each round hangs neighbours on the least node in sight, which at least halves long chains.
+    The links of each round are written to the shared scratch folder, so a lost executor
+    costs no more than the current round.
+    """
+    spark = links.sparkSession
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
+    state = None
+    while True:
+        path = scratch_path(spark, "links")
+        links.write.parquet(path)
+        links = spark.read.parquet(path)
+        new = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if new == state or not new[0]:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        state = new
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
+        links = small.where("a > b").distinct()

@@ -13,10 +13,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+SPACE = np.zeros(256, bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _MASKS = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -71,7 +71,7 @@ class Texts:
         return np.repeat(np.arange(len(self)), np.diff(self.words))
 
     def hashes(self, lower: bool = False) -> np.ndarray:
-        return hash_spans(_LOWER[self.data] if lower else self.data, self.starts, self.lengths)
+        return hash_spans(LOWER[self.data] if lower else self.data, self.starts, self.lengths)
 
 
 def _texts(column: pa.Array) -> Texts:
@@ -80,7 +80,7 @@ def _texts(column: pa.Array) -> Texts:
     buffer = column.buffers()[2]
     data = np.frombuffer(buffer or b"", np.uint8)[offsets[0] : offsets[-1]]
     bounds = offsets - offsets[0]
-    inside = ~_SPACE[data]
+    inside = ~SPACE[data]
     before, after = np.zeros(len(data), bool), np.zeros(len(data), bool)
     before[1:], after[:-1] = inside[:-1], inside[1:]
     edges = bounds[(bounds > 0) & (bounds < len(data))]
