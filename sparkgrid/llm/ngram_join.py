@@ -9,6 +9,7 @@ those of a similar set by the n-grams in which the two differ.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,8 +26,10 @@ from sparkgrid.sources.tables import read_table
 
 #: N-grams that go last in the order, as the most frequent ones: a fixed number at any size.
 COMMON = 500_000
+#: Per cent of a set's n-grams that the index holds beyond the few of which one must be shared.
+EXTRA = 5
 #: N-grams of the sets that one task compares with as many others.
-CHUNK = 1_000_000
+CHUNK = 2_000_000
 
 
 def gram_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -178,14 +181,24 @@ def find_components(
             owner = np.repeat(np.arange(len(n)), n)
             order = np.lexsort((grams, known, owner))
             rank = np.arange(len(grams)) - bounds[owner]
-            first = rank < (n - (n * percent + 99) // 100 + 1)[owner]
+            first = rank < (n - (n * percent + 99) // 100 + 1 + n * EXTRA // 100)[owner]
             columns = [grams[order][first].view(np.int64), marks[owner[first]], n[owner[first]]]
             yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["gram", "mark", "n"])
 
     index = texts.select("text").mapInArrow(first_grams, "gram long, mark long, n long")
+    path = scratch_path(spark, "shared")
+    fits = f"before.mark != mark AND 100 * before.n >= {percent} * n OR after.mark != mark AND {percent} * after.n <= 100 * n"
+    order = "(PARTITION BY gram ORDER BY n, mark)"
+    index.selectExpr(
+        "*", f"lag(struct(mark, n)) OVER {order} AS before", f"lead(struct(mark, n)) OVER {order} AS after"
+    ).where(fits).select("gram", "mark", "n").distinct().write.parquet(path)
+    shared = spark.read.parquet(path)
+    # Two alike sets have this many of their first n-grams in common; a set that shares fewer with all others is done.
+    enough = F.expr(f"1 + floor({EXTRA * percent} * n / 10000)")
+    alive = shared.groupBy("mark", "n").agg(F.count("gram").alias("grams")).where(F.col("grams") >= enough)
     # In order of size, sets that fit are joined by a chain of neighbours that fit.
-    chain = index.selectExpr(
-        "mark AS a", "n", "lag(struct(mark, n)) OVER (PARTITION BY gram ORDER BY n, mark) AS before"
+    chain = shared.join(alive.select("mark"), "mark").selectExpr(
+        "mark AS a", "n", f"lag(struct(mark, n)) OVER {order} AS before"
     )
     near = chain.where(f"before.mark != a AND 100 * before.n >= {percent} * n").selectExpr("a", "before.mark AS b")
     groups = connected_components(near)
@@ -201,13 +214,17 @@ def find_components(
     path = scratch_path(spark, "groups")
     map_texts(chosen, "grams binary, n long, mark long", contents).write.parquet(path)
     held = spark.read.parquet(path)
-    sizes = held.groupBy("root").agg(F.ceil(F.sum("n") / CHUNK).alias("chunks"))
-    # Every two chunks of a group meet in one task.
+    # Sizes of linked sets differ by one band at most, so two neighbouring bands meet.
+    band = F.floor(F.log("n") / math.log(100 / percent))
+    banded = held.withColumn("band", F.explode(F.array(band, band + 1)))
+    sizes = banded.groupBy("root", "band").agg(F.ceil(F.sum("n") / CHUNK).alias("chunks"), F.count("n").alias("sets"))
+    # Every two chunks of a band meet in one task.
     dealt = (
-        held.join(sizes, "root")
+        banded.join(sizes.where("sets > 1"), ["root", "band"])
         .withColumn("chunk", F.pmod(F.xxhash64("mark"), F.col("chunks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
-        .select("root", "grams", "mark", F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j"))
+        .withColumns({"i": F.least("chunk", "other"), "j": F.greatest("chunk", "other")})
+        .select("root", "band", "i", "j", "grams", "mark")
     )
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
@@ -217,7 +234,7 @@ def find_components(
         label = Group([np.frombuffer(g, np.uint64) for g in part["grams"]], percent).components()
         return pd.DataFrame({"a": marks, "b": marks[label]})[label != np.arange(len(label))]
 
-    links = dealt.groupBy("root", "i", "j").applyInPandas(compare, "a long, b long")
+    links = dealt.groupBy("root", "band", "i", "j").applyInPandas(compare, "a long, b long")
     found = connected_components(links)
     found = found.unionByName(found.select(F.col("root").alias("node"), "root").distinct())
     least = distinct.join(found, distinct["mark"] == found["node"], "left").select(
