@@ -56,6 +56,7 @@ class PieceEncoder(dict):
         self.most = most
         self.space = self._prepare(" a").removesuffix(self._prepare("a"))
         self.letters = _Letters(self._prepare)
+        self.marks = {x: self.plain(x) for x in ("", ".", ",")}
 
     def _prepare(self, text: str) -> str:
         normal = self.tokenizer.normalizer
@@ -69,7 +70,7 @@ class PieceEncoder(dict):
     def __missing__(self, word: str) -> bytes:
         if m := _PLAIN.fullmatch(word):  # one merge run, without the library's other steps
             found = self.tokenizer.model.tokenize(self.space + m[1].translate(self.letters))
-            ids = array("I", [x.id for x in found]).tobytes() + (self.plain(m[2]) if m[2] else b"")
+            ids = array("I", [x.id for x in found]).tobytes() + self.marks[m[2]]
         else:
             ids = self.plain(" " + word)
         self[word] = ids
