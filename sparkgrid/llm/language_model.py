@@ -31,7 +31,7 @@ from sparkgrid.sources.tables import read_table
 CONTEXTS = 15
 DISCOUNT, STRENGTH = 0.75, 1.0
 BURN_IN, SWEEPS = 2, 4
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: Stands for the end of a text among the word hashes.
 END = np.uint64(1)
 
