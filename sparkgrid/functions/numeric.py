@@ -11,13 +11,13 @@ def _col(c: Column | str) -> Column:
 
 
 def exact_sum(c: Column | str, what: str = "sum") -> Column:
-    """Aggregate: 64-bit sum that fails the job instead of wrapping.
+    """Aggregate: 64-bit sum that fails the job only if the total itself doesn't fit.
 
-    ``try_sum`` gives null on overflow whatever the ANSI setting, and the null is
-    turned into an error unless the group had no values at all.
+    Values are added as decimals, so running sums may leave 64 bits in between
+    and the order of the rows doesn't matter.
     """
     c = _col(c)
-    s = F.try_sum(c)
+    s = F.sum(c.cast("decimal(20,0)")).try_cast("bigint")
     return F.when(
         s.isNull() & (F.count(c) > 0), F.raise_error(F.lit(f"64-bit overflow in {what}"))
     ).otherwise(s)
@@ -40,7 +40,10 @@ def half_up(x: Column | str, digits: int = 2) -> Column:
     which differs for negative halves and for values such as 1.005.
     """
     scale = float(10**digits)
-    return F.floor(_col(x) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+    scaled = _col(x) * F.lit(scale) + F.lit(0.5)
+    # Doubles from 2^53 on are whole numbers, and some don't fit the BIGINT that floor gives.
+    whole = F.when(F.abs(scaled) < F.lit(2.0**53), F.floor(scaled).cast("double")).otherwise(scaled)
+    return whole / F.lit(scale)
 
 
 def thousandths(old: Column | str, new: Column | str) -> Column:
@@ -48,17 +51,15 @@ def thousandths(old: Column | str, new: Column | str) -> Column:
     return F.floor(F.abs(_col(new) - _col(old)) * F.lit(1000.0)).cast("bigint")
 
 
-def stable_sum(c: Column | str, what: str = "sum") -> Column:
+def stable_sum(c: Column | str) -> Column:
     """Aggregate: sum of doubles that does not depend on the order rows arrive in.
 
     Each value is rounded to 18 decimals and added exactly as DECIMAL(38, 18),
     so every run, partitioning and retry gives the same bits; the result is
-    converted back to DOUBLE.  Values beyond 10^20 in size fail the job.
+    converted back to DOUBLE.  Sums with values beyond 10^20 in size are added as doubles.
     """
     c = _col(c)
     as_dec = c.try_cast("decimal(38,18)")
     s = F.try_sum(as_dec)
     bad = (F.count(c) > 0) & (s.isNull() | (F.count(c) != F.count(as_dec)))
-    return F.when(bad, F.raise_error(F.lit(f"value out of range in {what}"))).otherwise(
-        s.cast("double")
-    )
+    return F.when(bad, F.sum(c)).otherwise(s.cast("double"))

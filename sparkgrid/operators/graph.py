@@ -135,7 +135,7 @@ def rank_round(lines: DataFrame, state: DataFrame) -> DataFrame:
     inflow = (
         contributions(lines, state)
         .groupBy(F.col("dst").alias("node"))
-        .agg(stable_sum("share", "rank inflow").alias("inflow"))
+        .agg(stable_sum("share").alias("inflow"))
     )
     old = F.col("rank")
     new = F.coalesce(F.col("inflow"), F.lit(0.0)) + F.when(F.col("links") == 0, old).otherwise(F.lit(0.0))
@@ -150,7 +150,7 @@ def round_measures() -> dict:
     """Measures of a rank round, as aggregates over its state rows."""
     return {
         "d": F.sum("d"),
-        "total": stable_sum("rank", "rank total"),
+        "total": stable_sum("rank"),
         "nodes": F.count(F.lit(1)),
         "changed": F.count_if(F.col("d") >= 1),
         "max_change": F.max(F.abs(F.col("rank") - F.col("old_rank"))),

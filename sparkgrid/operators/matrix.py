@@ -76,19 +76,6 @@ def operands(cells: DataFrame, duplicates: str = "sum") -> tuple[DataFrame, Data
     return a, b
 
 
-def raw_operands(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Usable cells split into ``A(i, k, av)`` and ``B(k, j, bv)`` without merging copies.
-
-    A product is bilinear, so summing ``av * bv`` over every pair of copies
-    equals multiplying the merged cells; skipping the merge saves a shuffle of
-    each operand by cell before the shuffle by inner index.
-    """
-    usable = usable_cells(cells)
-    a = usable.where(F.col("operand") == "a").select("i", F.col("j").alias("k"), F.col("v").alias("av"))
-    b = usable.where(F.col("operand") == "b").select(F.col("i").alias("k"), "j", F.col("v").alias("bv"))
-    return a, b
-
-
 def pair_terms(a: DataFrame, b: DataFrame) -> DataFrame:
     """Every pairing of ``A(i, k)`` with ``B(k, j)`` and its 64-bit term."""
     return a.join(b, "k").select("i", "k", "j", "av", "bv", exact_product("av", "bv", "matrix term").alias("term"))
@@ -153,7 +140,7 @@ def dense_multiply(a: DataFrame, b: DataFrame) -> DataFrame:
 
 def merge_weights(cells: DataFrame, i: str = "i", j: str = "j", w: str = "w") -> DataFrame:
     """Weighted cells with repeated (i, j) summed (independently of row order)."""
-    return cells.groupBy(i, j).agg(stable_sum(w, "cell weight").alias(w))
+    return cells.groupBy(i, j).agg(stable_sum(w).alias(w))
 
 
 def matrix_vector(m: DataFrame, x: DataFrame) -> DataFrame:
@@ -239,7 +226,7 @@ def power_round(m: DataFrame, state: DataFrame) -> DataFrame:
     Returns ``i, x, old_x, d`` with ``d`` the truncated change in thousandths.
     """
     prev = state.select(F.col("i").alias("j"), F.col("x").alias("xj"))
-    sums = m.join(prev, "j").groupBy("i").agg(stable_sum(F.col("w") * F.col("xj"), "x <- M x").alias("y"))
+    sums = m.join(prev, "j").groupBy("i").agg(stable_sum(F.col("w") * F.col("xj")).alias("y"))
     return (
         state.join(sums, "i", "left")
         .select("i", F.coalesce("y", F.lit(0.0)).alias("x"), F.col("x").alias("old_x"))

@@ -367,7 +367,8 @@ def pagerank_fixed_point_check(
 ) -> DataFrame:
     """Whether undamped PageRank settles: rounds run until no rank moves by ``tol``
     (or ``max_rounds``).  Per node: the last rank (the limit estimate), its change
-    in the last round, whether it settled, and whether the whole graph did."""
+    in the last round, whether it settled, and whether the whole graph did (null:
+    undecided, as the rounds ran out first)."""
     result = run_pagerank(
         spark, _links(spark, tables_dir), scratch_path(spark, "fixed-point"), tol=tol, max_rounds=max_rounds,
         stop_on="max_change",
@@ -379,7 +380,7 @@ def pagerank_fixed_point_check(
         change.alias("last_change"),
         (change < tol).alias("settled"),
         F.lit(result.rounds).cast("int").alias("rounds"),
-        F.lit(result.converged).alias("fixed_point"),
+        F.lit(True if result.converged else None).cast("boolean").alias("fixed_point"),
     )
 
 

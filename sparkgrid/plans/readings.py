@@ -342,3 +342,7 @@ def approx_heavy_sensors(spark: SparkSession, tables_dir: str, threshold: float
         F.col("share") >= threshold
     )
 
+
+def sensor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity sessions of every traffic sensor, split by silences of over 30 minutes."""
+    return timeline.sessions(_valid(spark, tables_dir), "report_id", "ts", "vehicle_count", 1800)
