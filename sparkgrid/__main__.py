@@ -1,19 +1,22 @@
 """Command line: ``python -m sparkgrid <job> <input> <output> [options]``.
 
 Jobs:
-  busiest-sensor     traffic rows -> busiest sensor of the August 08:00 slot
+  busiest-sensor     traffic rows -> busiest sensor of the slot (--month, --hour)
   polluted-source    pollution rows -> source with the highest slot total
-  daily-average      sensor rows -> file_name,average lines (--feed traffic|pollution)
+  daily-average      sensor rows -> file_name,average lines (--feed traffic|pollution,
+                     --days to divide by another number than the month's days)
   range-extract      sensor rows -> per-file CSV folders, quarantine and manifest
   ingest             sensor rows -> typed readings and quarantine
   matrix-multiply    tagged cells -> i,j<TAB>v lines (--dense for the full grid)
+  matrix-vector      cells and vector -> b,i,0,<TAB>y lines (input "cells,vector")
   coo-ingest         tagged cells -> operands, quarantine and duplicates
   adjacency-ingest   adjacency lists -> merged nodes and reports
   pagerank           adjacency lists -> round snapshots (--resume to continue)
   power-iteration    cells and start vector -> round snapshots (input "cells,vector")
 
-Inputs are parquet tables unless ``--format csv`` (sensor files) or
-``--format text`` (cell lines) says otherwise.
+Several inputs are given with commas between them.  Inputs are parquet tables
+unless ``--format csv`` (sensor files) or ``--format text`` (cell lines and
+adjacency lists) says otherwise; matrix-multiply and coo-ingest read text by default.
 """
 
 from __future__ import annotations
@@ -30,7 +33,10 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("job")
     p.add_argument("input")
     p.add_argument("output")
-    p.add_argument("--format", default=None)
+    p.add_argument("--format", default=None, choices=["parquet", "csv", "text"])
+    p.add_argument("--month", default=sensors.MONTH)
+    p.add_argument("--hour", type=int, default=sensors.HOUR)
+    p.add_argument("--days", type=int, default=None)
     p.add_argument("--feed", default="traffic", choices=["traffic", "pollution"])
     p.add_argument("--dense", action="store_true")
     p.add_argument("--resume", action="store_true")
@@ -42,28 +48,30 @@ def run(spark, a: argparse.Namespace) -> str:
     """Run one job on an existing session; returns a one-line summary."""
     feed = TRAFFIC if a.feed == "traffic" else POLLUTION
     fmt = a.format or "parquet"
+    inputs = a.input.split(",")
     if a.job == "busiest-sensor":
-        sensors.run_top_sensor_job(spark, a.input, a.output, TRAFFIC, fmt)
+        sensors.run_top_sensor_job(spark, inputs, a.output, TRAFFIC, fmt, a.month, a.hour)
     elif a.job == "polluted-source":
-        sensors.run_top_sensor_job(spark, a.input, a.output, POLLUTION, fmt)
+        sensors.run_top_sensor_job(spark, inputs, a.output, POLLUTION, fmt, a.month, a.hour)
     elif a.job == "daily-average":
-        sensors.run_daily_average_job(spark, a.input, a.output, feed, fmt)
+        sensors.run_daily_average_job(spark, inputs, a.output, feed, fmt, a.month, a.hour, a.days)
     elif a.job == "range-extract":
-        sensors.run_range_extract_job(spark, a.input, a.output, feed, input_format=fmt)
+        sensors.run_range_extract_job(spark, inputs, a.output, feed, input_format=fmt)
     elif a.job == "ingest":
-        sensors.run_ingest_job(spark, a.input, f"{a.output}/readings", f"{a.output}/quarantine", feed, fmt)
+        sensors.run_ingest_job(spark, inputs, f"{a.output}/readings", f"{a.output}/quarantine", feed, fmt)
     elif a.job == "matrix-multiply":
-        matrices.run_matrix_multiply_job(spark, a.input, a.output, a.format or "text", a.dense)
+        matrices.run_matrix_multiply_job(spark, inputs, a.output, a.format or "text", a.dense)
+    elif a.job == "matrix-vector":
+        matrices.run_matrix_vector_job(spark, *inputs, a.output, input_format=fmt)
     elif a.job == "coo-ingest":
-        matrices.run_coo_ingest_job(spark, a.input, a.output, a.format or "text")
+        matrices.run_coo_ingest_job(spark, inputs, a.output, a.format or "text")
     elif a.job == "adjacency-ingest":
-        graphs.run_adjacency_ingest_job(spark, a.input, a.output)
+        graphs.run_adjacency_ingest_job(spark, inputs, a.output, fmt)
     elif a.job == "pagerank":
-        r = ranking.run_pagerank_job(spark, a.input, a.output, resume=a.resume)
+        r = ranking.run_pagerank_job(spark, inputs, a.output, fmt, resume=a.resume)
         return f"rounds={r.rounds} converged={r.converged} run={r.run}"
     elif a.job == "power-iteration":
-        m, x = a.input.split(",", 1)
-        r = ranking.run_power_iteration_job(spark, m, x, a.output, resume=a.resume)
+        r = ranking.run_power_iteration_job(spark, *inputs, a.output, fmt, resume=a.resume)
         return f"rounds={r.rounds} converged={r.converged} run={r.run}"
     else:
         raise ValueError(f"unknown job {a.job!r}")

@@ -40,15 +40,20 @@ def half_up(x: Column | str, digits: int = 2) -> Column:
     which differs for negative halves and for values such as 1.005.
     """
     scale = float(10**digits)
-    scaled = _col(x) * F.lit(scale) + F.lit(0.5)
-    # Doubles from 2^53 on are whole numbers, and some don't fit the BIGINT that floor gives.
-    whole = F.when(F.abs(scaled) < F.lit(2.0**53), F.floor(scaled).cast("double")).otherwise(scaled)
-    return whole / F.lit(scale)
+    return _whole(_col(x) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+
+
+def _whole(x: Column) -> Column:
+    """Floor as DOUBLE.  Doubles from 2^53 on are whole already, and some don't fit the BIGINT of ``floor``."""
+    return F.when(F.abs(x) < F.lit(2.0**53), F.floor(x).cast("double")).otherwise(x)
 
 
 def thousandths(old: Column | str, new: Column | str) -> Column:
-    """Whole thousandths in the change ``|new - old|``, truncated, as BIGINT."""
-    return F.floor(F.abs(_col(new) - _col(old)) * F.lit(1000.0)).cast("bigint")
+    """Whole thousandths in the change ``|new - old|``, truncated, as DOUBLE.
+
+    Sums of them are exact up to 2^53 and don't overflow for fast-growing vectors.
+    """
+    return _whole(F.abs(_col(new) - _col(old)) * F.lit(1000.0))
 
 
 def stable_sum(c: Column | str) -> Column:

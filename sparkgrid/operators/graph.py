@@ -123,29 +123,43 @@ def contributions(lines: DataFrame, state: DataFrame) -> DataFrame:
     return lines.join(senders, "src").select("src", F.explode("neighbors").alias("dst"), "share")
 
 
-def rank_round(lines: DataFrame, state: DataFrame) -> DataFrame:
+def routes(lines: DataFrame, node_table: DataFrame) -> DataFrame:
+    """Where a round sends each node's values: its lines, and a line of its ``own`` to itself."""
+    own = node_table.select(F.col("node").alias("src"), F.array("node").alias("neighbors"), F.lit(True).alias("own"))
+    return lines.select("src", "neighbors", F.lit(False).alias("own")).unionByName(own)
+
+
+def rank_round(routes: DataFrame, state: DataFrame) -> DataFrame:
     """One undamped round: ``r'(v) = sum of shares into v``, plus ``r(v)`` when v has
     no links.
 
     ``state`` holds every node (declared and target-only) with ``links`` and
-    ``rank``, so the round is one join to the lines and one to the summed
-    inflow.  Returns ``node, links, rank, old_rank, d`` where ``d`` is the
-    truncated change in thousandths.
+    ``rank``.  The line to the node itself carries its link count and old rank
+    along, so the round is one join and one grouped sum, and rounds can follow
+    each other in one plan.  Returns ``node, links, rank, old_rank, d`` where
+    ``d`` is the truncated change in thousandths.
     """
-    inflow = (
-        contributions(lines, state)
-        .groupBy(F.col("dst").alias("node"))
-        .agg(stable_sum("share").alias("inflow"))
+    own, rank, links = F.col("own"), F.col("rank"), F.col("links")
+    kept = F.when(links == 0, rank).otherwise(F.lit(0.0))
+    sent = routes.join(state.select(F.col("node").alias("src"), "links", "rank"), "src").select(
+        F.when(own, kept).otherwise(F.try_divide(rank, links)).alias("share"),
+        F.when(own, links).alias("links"),
+        F.when(own, rank).alias("old_rank"),
+        F.explode("neighbors").alias("node"),
     )
-    old = F.col("rank")
-    new = F.coalesce(F.col("inflow"), F.lit(0.0)) + F.when(F.col("links") == 0, old).otherwise(F.lit(0.0))
     return (
-        state.join(inflow, "node", "left")
-        .select("node", "links", new.alias("rank"), old.alias("old_rank"))
+        sent.groupBy("node")
+        .agg(F.max("links").alias("links"), stable_sum("share").alias("rank"), F.max("old_rank").alias("old_rank"))
         .withColumn("d", thousandths("old_rank", "rank"))
     )
 
 
+def greatest_gap(a: DataFrame, b: DataFrame) -> float:
+    """The greatest difference of a node's ranks in two states, relative for ranks above 1."""
+    both = a.select("node", F.col("rank").alias("x")).join(b.select("node", F.col("rank").alias("y")), "node")
+    return both.agg(F.max(F.abs(F.col("x") - F.col("y")) / F.greatest(F.lit(1.0), F.abs("x")))).first()[0] or 0.0
+
+
 def round_measures() -> dict:
     """Measures of a rank round, as aggregates over its state rows."""
     return {
@@ -159,7 +173,7 @@ def round_measures() -> dict:
 
 def delta_of(thousandths_sum, n: int) -> float:
     """Mean truncated change: summed thousandths / 1000 / N."""
-    return (int(thousandths_sum or 0) / 1000.0 / n) if n else 0.0
+    return (float(thousandths_sum or 0) / 1000.0 / n) if n else 0.0
 
 
 def indexed_entries(lines: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from sparkgrid.functions.text import trim_ws
 from sparkgrid.operators import graph
 from sparkgrid.sources import sinks
 from sparkgrid.sources.tables import read_table
+from sparkgrid.sources.text import read_adjacency
 
 # Trimmed ids and merged lines as DuckDB views, for the SQL below.
 _CLEAN = """
@@ -217,12 +218,14 @@ def approx_distinct_link_targets(
     )
 
 
-def run_adjacency_ingest_job(spark: SparkSession, input_path: str, output_path: str) -> None:
-    """Job entry: adjacency lists (parquet) in; ``<output>/nodes`` (one row per
+def run_adjacency_ingest_job(
+    spark: SparkSession, input_path: str | list[str], output_path: str, input_format: str = "parquet"
+) -> None:
+    """Job entry: adjacency lists (parquet or tab-separated text) in; ``<output>/nodes`` (one row per
     declared node with its merged list), ``<output>/repeated_nodes`` (nodes on
     more than one line) and ``<output>/trimmed_ids`` (ids changed by trimming)."""
     sinks.refuse_existing(spark, output_path)
-    raw = spark.read.parquet(input_path)
+    raw = read_adjacency(spark, input_path, input_format)
     graph.merged_adjacency(graph.clean_lines(raw)).write.parquet(f"{output_path}/nodes")
     graph.repeated_nodes(raw).write.parquet(f"{output_path}/repeated_nodes")
     graph.trimmed_ids(raw).write.parquet(f"{output_path}/trimmed_ids")

@@ -11,6 +11,7 @@ measures per round to the driver.
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -24,9 +25,13 @@ from sparkgrid.operators.slots import top_k
 from sparkgrid.session import scratch_path
 from sparkgrid.sources import sinks
 from sparkgrid.sources.tables import read_table
+from sparkgrid.sources.text import read_adjacency, read_weights
 
 log = logging.getLogger(__name__)
 
+#: Ranks that differ by less than this from those of an earlier round repeat them.
+CYCLE_GAP = 1e-12
+
 
 @dataclass
 class IterationResult:
@@ -41,6 +46,7 @@ class IterationResult:
     n: int
     value: str
     first_test: int
+    cycle: bool = False
 
     def history(self) -> DataFrame:
         """One row per completed round: ``round, delta, total, nodes, changed``.
@@ -88,21 +94,24 @@ def run_pagerank(
     link_lists: DataFrame,
     output_path: str,
     tol: float = 0.01,
-    max_rounds: int = 100,
+    max_rounds: int | None = 100,
     resume: bool = False,
     stop_after: int | None = None,
     stop_on: str = "delta",
     dangling: str = "retain",
+    rounds_per_write: int = 1,
 ) -> IterationResult:
     """Undamped PageRank from rank 1 until the mean truncated change is below ``tol``
-    (or, with ``stop_on="max_change"``, until no rank moves by ``tol`` or more).
+    (or, with ``stop_on="max_change"``, until no rank moves by ``tol`` or more, or the
+    ranks repeat those of an earlier round: a cycle).
 
     ``dangling="retain"`` lets nodes without links keep their rank;
     ``dangling="sink"`` sends the rank of declared nodes without links to a node
     with an empty id instead (see :func:`graph.sink_empty_lists`).
 
-    Tested from round 1; stops after ``max_rounds`` without converging.  Every
-    round is written under ``output_path`` and its delta logged.  With
+    Tested from round 1; stops after ``max_rounds`` without converging (None: never).
+    Every round is written under ``output_path`` and its delta logged; with a higher
+    ``rounds_per_write`` so many rounds run in one job, and only the last is written and tested.  With
     ``resume`` the latest run continues from its last complete round (a
     finished run is returned as it is); ``stop_after`` ends the loop early,
     leaving the run unfinished so it can be resumed.
@@ -119,10 +128,11 @@ def run_pagerank(
             lines = graph.sink_empty_lists(lines)
         lines.write.mode("overwrite").parquet(graph_path)
         graph.nodes(spark.read.parquet(graph_path)).write.mode("overwrite").parquet(nodes_path)
-    lines_p = _persist(spark.read.parquet(graph_path), "src", _partitions(spark))
     node_table = spark.read.parquet(nodes_path)
+    routes = _persist(graph.routes(spark.read.parquet(graph_path), node_table), "src", _partitions(spark))
+    max_rounds = math.inf if max_rounds is None else max_rounds
     n = node_table.where(F.col("declared")).count()
-    t, converged, finished = done, False, False
+    t, converged, cycle, finished = done, False, False, False
     if done:
         state = store.read_round(run, done)
         last = state.agg(F.sum("d"), F.max(F.abs(F.col("rank") - F.col("old_rank")))).first()
@@ -132,20 +142,27 @@ def run_pagerank(
     else:
         state = graph.initial_ranks(node_table)
     measures = graph.round_measures()
+    earlier, earlier_round = state, t
     try:
         while not finished and t < max_rounds:
-            t += 1
-            written, m = store.write_round(run, t, graph.rank_round(lines_p, state), measures)
+            for _ in range(min(rounds_per_write, max_rounds - t)):
+                t += 1
+                state = graph.rank_round(routes, state)
+            written, m = store.write_round(run, t, state, measures)
             delta = graph.delta_of(m["d"], n)
             log.info("pagerank %s round %d delta %.6f max change %s", run, t, delta, m["max_change"])
             converged = delta < tol if stop_on == "delta" else (m["max_change"] or 0.0) < tol
-            finished = converged or t >= max_rounds
             state = written.select("node", "links", "rank")
+            if stop_on == "max_change" and not converged:
+                cycle = graph.greatest_gap(state, earlier) < CYCLE_GAP
+                if t >= 2 * earlier_round:  # looking back ever further finds cycles of any length
+                    earlier, earlier_round = state, t
+            finished = converged or cycle or t >= max_rounds
             if stop_after is not None and t >= stop_after:
                 break
     finally:
-        lines_p.unpersist()
-    return IterationResult(store, run, t, converged, finished, store.read_round(run, t), n, "rank", 1)
+        routes.unpersist()
+    return IterationResult(store, run, t, converged, finished, store.read_round(run, t), n, "rank", 1, cycle)
 
 
 def pagerank_result(result: IterationResult) -> DataFrame:
@@ -168,9 +185,11 @@ def adjacency_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pagerank_result(run_pagerank(spark, _links(spark, tables_dir), out))
 
 
-def run_pagerank_job(spark: SparkSession, input_path: str, output_path: str, **kw) -> IterationResult:
-    """Job entry: adjacency lists (parquet) in, round snapshots and log out."""
-    return run_pagerank(spark, spark.read.parquet(input_path), output_path, **kw)
+def run_pagerank_job(
+    spark: SparkSession, input_path: str | list[str], output_path: str, input_format: str = "parquet", **kw
+) -> IterationResult:
+    """Job entry: adjacency lists (parquet or tab-separated text) in, round snapshots and log out."""
+    return run_pagerank(spark, read_adjacency(spark, input_path, input_format), output_path, **kw)
 
 
 def resume_pagerank(spark: SparkSession, link_lists: DataFrame, output_path: str, **kw) -> IterationResult:
@@ -319,12 +338,11 @@ def power_iteration_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_power_iteration_job(
-    spark: SparkSession, matrix_path: str, vector_path: str, output_path: str, **kw
+    spark: SparkSession, matrix_path: str, vector_path: str, output_path: str, input_format: str = "parquet", **kw
 ) -> IterationResult:
-    """Job entry: weighted cells and start vector (parquet) in, round vectors out."""
-    return run_power_iteration(
-        spark, spark.read.parquet(matrix_path), spark.read.parquet(vector_path), output_path, **kw
-    )
+    """Job entry: weighted cells and start vector (parquet or cell lines) in, round vectors out."""
+    cells, start = read_weights(spark, matrix_path, vector_path, input_format)
+    return run_power_iteration(spark, cells, start, output_path, **kw)
 
 
 # --- transition matrix of the link graph -------------------------------------
@@ -363,15 +381,15 @@ def transition_pagerank_agreement(spark: SparkSession, tables_dir: str, rounds:
 
 
 def pagerank_fixed_point_check(
-    spark: SparkSession, tables_dir: str, tol: float = 1e-6, max_rounds: int = 60
+    spark: SparkSession, tables_dir: str, tol: float = 1e-6, max_rounds: int | None = None
 ) -> DataFrame:
-    """Whether undamped PageRank settles: rounds run until no rank moves by ``tol``
-    (or ``max_rounds``).  Per node: the last rank (the limit estimate), its change
-    in the last round, whether it settled, and whether the whole graph did (null:
-    undecided, as the rounds ran out first)."""
+    """Whether undamped PageRank settles: rounds run until no rank moves by ``tol`` or
+    the ranks go round in a cycle.  Per node: the last rank (the limit estimate), its
+    change in the last round, whether it settled, and whether the whole graph did
+    (null: undecided, as the caller's ``max_rounds`` ran out first)."""
     result = run_pagerank(
         spark, _links(spark, tables_dir), scratch_path(spark, "fixed-point"), tol=tol, max_rounds=max_rounds,
-        stop_on="max_change",
+        stop_on="max_change", rounds_per_write=8,
     )
     change = F.abs(F.col("rank") - F.col("old_rank"))
     return result.state.select(
@@ -380,7 +398,7 @@ def pagerank_fixed_point_check(
         change.alias("last_change"),
         (change < tol).alias("settled"),
         F.lit(result.rounds).cast("int").alias("rounds"),
-        F.lit(True if result.converged else None).cast("boolean").alias("fixed_point"),
+        F.lit(True if result.converged else False if result.cycle else None).cast("boolean").alias("fixed_point"),
     )
 
 

@@ -8,6 +8,8 @@ is 08:00-08:59 in August 2014.
 
 from __future__ import annotations
 
+from calendar import monthrange
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -306,11 +308,15 @@ def run_daily_average_job(
     output_path: str,
     feed: Feed = TRAFFIC,
     input_format: str = "parquet",
-    days: int = 31,
+    month: str = MONTH,
+    hour: int = HOUR,
+    days: int | None = None,
 ) -> None:
-    """Write one ``file_name,average`` line per file."""
+    """Write one ``file_name,average`` line per file; totals are divided by ``days``, by
+    default those of the month."""
     raw = load_raw(spark, input_path, feed, input_format)
-    avg = slots.period_average(raw, feed, MONTH, HOUR, days)
+    days = days or monthrange(*map(int, month.split("-")))[1]
+    avg = slots.period_average(raw, feed, month, hour, days)
     sinks.write_lines(sinks.key_value_lines(avg, "file_name", "average", ","), output_path)
 
 

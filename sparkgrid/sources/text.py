@@ -154,6 +154,35 @@ def read_adjacency_text(spark: SparkSession, paths: str | list[str]) -> DataFram
     return parse_adjacency_lines(spark.read.text(_paths(paths)))
 
 
+def read_adjacency(spark: SparkSession, paths: str | list[str], input_format: str = "parquet") -> DataFrame:
+    """Adjacency lists from parquet tables or from tab-separated ``text``."""
+    if input_format == "text":
+        return read_adjacency_text(spark, paths)
+    if input_format == "parquet":
+        return spark.read.parquet(*_paths(paths))
+    raise ValueError(f"unknown input format {input_format!r}")
+
+
+def read_weights(
+    spark: SparkSession, matrix_path: str, vector_path: str, input_format: str = "parquet"
+) -> tuple[DataFrame, DataFrame]:
+    """Weighted cells ``i, j, w`` and a vector ``i, v``, from parquet tables or from cell lines.
+
+    As ``text``, the matrix is made of the lines tagged ``a`` and the vector of column 0 of
+    those tagged ``b``, so both may lie in one file.  Lines with unreadable numbers are left out.
+    """
+    if input_format == "parquet":
+        return spark.read.parquet(matrix_path), spark.read.parquet(vector_path)
+    if input_format != "text":
+        raise ValueError(f"unknown input format {input_format!r}")
+
+    def tagged(path: str, tag: str) -> DataFrame:
+        return read_coo_text(spark, path, "double").where(F.trim("tag") == tag).dropna()
+
+    cells = tagged(matrix_path, "a").select("i", "j", F.col("v").alias("w"))
+    return cells, tagged(vector_path, "b").where("j = 0").select("i", "v")
+
+
 def parse_rank_state_lines(lines: DataFrame) -> DataFrame:
     """``node<TAB>rank[<TAB>n1<TAB>n2...]`` lines as ``node, rank, neighbors``.
 

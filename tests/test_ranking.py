@@ -8,8 +8,10 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from sparkgrid.plans import ranking
+from sparkgrid.__main__ import parser, run
 from sparkgrid.operators import graph
+from sparkgrid.plans import ranking
+from sparkgrid.sources.text import read_coo_text
 
 WS = " \t\r\n"
 
@@ -107,6 +109,33 @@ def test_periodic_graph_hits_the_cap(spark, tmp_out):
     assert res.rounds == 12 and not res.converged
 
 
+def test_several_rounds_in_one_job_give_the_same_ranks(spark, data_root, tmp_out):
+    links = spark.read.parquet(os.path.join(data_root, "sf0.001", "link_lists.parquet"))
+    ranks = []
+    for size in (1, 5):
+        res = ranking.run_pagerank(spark, links, f"{tmp_out}/{size}", tol=-1, max_rounds=7, rounds_per_write=size)
+        assert res.rounds == 7
+        ranks.append({r["node"]: r["rank"] for r in res.state.collect()})
+    assert ranks[0] == ranks[1]
+
+
+def _fixed_point(spark, folder, rows):
+    _links_df(spark, rows).write.parquet(f"{folder}/link_lists.parquet")
+    return {r["node"]: r for r in ranking.pagerank_fixed_point_check(spark, folder).collect()}
+
+
+def test_fixed_point_is_found_after_many_rounds(spark, tmp_out):
+    # A tenth of the rank of 1 leaves it in each round.
+    got = _fixed_point(spark, tmp_out, [("1", ["1"] * 9 + ["2"])])
+    assert got["1"]["fixed_point"] and got["1"]["rounds"] > 100
+    assert got["2"]["rank"] == pytest.approx(1.0, abs=1e-4)
+
+
+def test_ranks_that_go_round_have_no_fixed_point(spark, tmp_out):
+    got = _fixed_point(spark, tmp_out, [("1", ["2"]), ("2", ["3"]), ("3", ["1"]), ("4", ["1"])])
+    assert got["1"]["fixed_point"] is False
+
+
 def test_repeated_entries_add_shares(spark, tmp_out):
     rows = [("1", ["2", "2", "3"]), ("2", ["1"]), ("3", ["3"])]
     res = ranking.run_pagerank(spark, _links_df(spark, rows), tmp_out, max_rounds=1)
@@ -152,6 +181,45 @@ def test_power_iteration_diverges_to_cap(spark, tmp_out):
     assert all(r["x"] == 4.0**21 for r in res.state.collect())
 
 
+def test_fast_growing_vector_runs_all_rounds(spark, tmp_out):
+    start = spark.createDataFrame([(i, 1.0) for i in range(10)], "i bigint, v double")
+    res = ranking.run_power_iteration(spark, _cells(spark, [[1] * 10] * 10), start, tmp_out)
+    assert res.rounds == 21 and not res.converged
+    assert all(r["x"] == pytest.approx(1e21) for r in res.state.collect())
+
+
+def _write(folder, name, text):
+    os.makedirs(folder, exist_ok=True)
+    path = os.path.join(folder, name)
+    with open(path, "w") as f:
+        f.write(text)
+    return path
+
+
+def _job(spark, *args):
+    return run(spark, parser().parse_args(args))
+
+
+def test_command_line_reads_text_graphs_and_vectors(spark, tmp_out):
+    graph_file = _write(tmp_out, "graph.txt", "1\t2\t3\t4\n2\t3\t4\n3\t1\n4\t1\t3\n")
+    assert _job(spark, "pagerank", graph_file, tmp_out + "/pr", "--format", "text").startswith("rounds=8 converged=True")
+    m = [[0, 0, 1, 0.5], [0.33, 0, 0, 0], [0.33, 0.5, 0, 0.5], [0.33, 0.5, 0, 0]]
+    cells = _write(tmp_out, "m.txt", "".join(f"a,{i},{j},{w}\n" for i, row in enumerate(m) for j, w in enumerate(row)))
+    start = _write(tmp_out, "x.txt", "".join(f"b,{i},0,1\n" for i in range(4)))
+    summary = _job(spark, "power-iteration", f"{cells},{start}", tmp_out + "/pi", "--format", "text")
+    assert summary.startswith("rounds=8 converged=True")
+    # A product's output is the next product's vector.
+    _job(spark, "matrix-vector", f"{cells},{start}", tmp_out + "/y1", "--format", "text")
+    _job(spark, "matrix-vector", f"{cells},{tmp_out}/y1", tmp_out + "/y2", "--format", "text")
+    y = [1.0] * 4
+    for _ in range(2):
+        y = [sum(w * x for w, x in zip(row, y, strict=True)) for row in m]
+    got = {r["i"]: r["v"] for r in read_coo_text(spark, tmp_out + "/y2", "double").collect()}
+    assert [got[i] for i in range(4)] == pytest.approx(y)
+    with pytest.raises(ValueError):
+        _job(spark, "pagerank", graph_file, tmp_out + "/no", "--format", "csv")
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_power_iteration_matches_brute_force(spark, data_root, scale):
     tables = os.path.join(data_root, scale)
@@ -181,8 +249,9 @@ def test_contributions_are_partition_independent(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     lines = graph.clean_lines(spark.read.parquet(f"{tables}/link_lists.parquet"))
     nodes = graph.nodes(lines)
-    a = graph.rank_round(lines, graph.initial_ranks(nodes))
-    b = graph.rank_round(lines.repartition(3), graph.initial_ranks(nodes).repartition(2))
+    routes = graph.routes(lines, nodes)
+    a = graph.rank_round(routes, graph.initial_ranks(nodes))
+    b = graph.rank_round(routes.repartition(3), graph.initial_ranks(nodes).repartition(2))
     ra = {r["node"]: r["rank"] for r in a.collect()}
     rb = {r["node"]: r["rank"] for r in b.collect()}
     assert ra.keys() == rb.keys()
