@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sparkgrid.functions.text import trim_ws
 from sparkgrid.operators import graph
+from sparkgrid.operators.components import connected_components, traps
 from sparkgrid.sources import sinks
 from sparkgrid.sources.tables import read_table
 from sparkgrid.sources.text import read_adjacency
@@ -218,6 +219,31 @@ def approx_distinct_link_targets(
     )
 
 
+def _links_and_nodes(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Links (a, b) between known ids, and every node, declared or not."""
+    lines = _lines(spark, tables_dir)
+    links = graph.entries(lines).dropna().select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    nodes = lines.select(F.col("src").alias("node")).unionByName(links.select(F.col("b").alias("node")))
+    return links, nodes.distinct()
+
+
+def link_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The connected part of each node, named by its least id, and the part's size."""
+    links, nodes = _links_and_nodes(spark, tables_dir)
+    named = nodes.join(connected_components(links), "node", "left").select(
+        "node", F.coalesce("root", "node").alias("component")
+    )
+    return named.join(named.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "component").select(
+        "node", "component", "size"
+    )
+
+
+def rank_traps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of nodes that undamped rank enters but never leaves, and how many nodes lead into each."""
+    links, nodes = _links_and_nodes(spark, tables_dir)
+    return traps(nodes, links)
+
+
 def run_adjacency_ingest_job(
     spark: SparkSession, input_path: str | list[str], output_path: str, input_format: str = "parquet"
 ) -> None:
