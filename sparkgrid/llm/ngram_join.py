@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkgrid.llm.components import connected_components
 from sparkgrid.llm.features import map_texts
 from sparkgrid.llm.words import Texts, mix, read_texts, windows
+from sparkgrid.operators.components import connected_components
 from sparkgrid.session import scratch_path
 from sparkgrid.sources.tables import read_table
 
