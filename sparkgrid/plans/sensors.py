@@ -372,7 +372,7 @@ def run_range_extract_job(
 ) -> None:
     """Cut a feed down to a date range.
 
-    Writes ``<output>/files/file_name=<name>/`` CSV parts with the header line
+    Writes ``<output>/files/file_name=<name>/`` CSV parts with the file's own header line
     first, ``<output>/quarantine`` with rows whose time does not parse, and
     ``<output>/manifest`` listing every input file with rows read and kept,
     including files with none kept.
@@ -380,11 +380,10 @@ def run_range_extract_job(
     sinks.refuse_existing(spark, output_path)
     raw = load_raw(spark, input_path, feed, input_format)
     kept, rejected = slots.range_extract(raw, feed, lo, hi)
-    header_names = [feed.header_time if f == "ts_text" else f for f in feed.fields]
-    files = kept.select(
-        *[F.col(f).alias(h) for f, h in zip(feed.fields, header_names)], "file_name"
-    )
-    sinks.write_per_source(files, f"{output_path}/files")
+    is_header = readings.is_header(feed)
+    headers = raw.where(is_header).select(*feed.fields, "file_name").distinct()
+    files = kept.select(*feed.fields, "file_name").unionByName(headers)
+    sinks.write_per_source(files, list(feed.fields), is_header, f"{output_path}/files")
     rejected.write.parquet(f"{output_path}/quarantine")
     slots.range_manifest(raw, feed, lo, hi).write.parquet(f"{output_path}/manifest")
 

@@ -76,19 +76,19 @@ def refuse_existing(spark, path: str) -> None:
 
 
 def write_per_source(
-    df: DataFrame, path: str, source: str = "file_name", mode: str = "errorifexists"
+    rows: DataFrame, fields: list[str], is_header: Column, path: str, order: list[str] | None = None,
+    source: str = "file_name",
 ) -> None:
-    """One CSV folder per source value, each part file starting with the header line.
+    """One folder of CSV files per source value, the source's own header line first.
 
-    Rows are clustered by source inside each task so a task keeps one file open
-    at a time; a large source is still spread over many tasks.
+    Header lines are among the rows, where ``is_header`` holds; ``order`` sorts the others.
+    Rows are dealt out by ranges of source and order, so a source has one file, or a few
+    consecutive ones if it is large, and fields are written as they are, padding included.
     """
-    (
-        df.sortWithinPartitions(source)
-        .write.mode(mode)
-        .partitionBy(source)
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+    options = {"escape": '"', "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    by = ["source_", "data_", *(f"`{c}`" for c in order or fields)]
+    ranged = rows.withColumns({"source_": F.coalesce(source, F.lit("")), "data_": ~is_header}).repartitionByRange(*by)
+    lines = ranged.sortWithinPartitions(*by).select(
+        F.col("source_").alias(source), F.to_csv(F.struct(*fields), options).alias("line")
     )
+    lines.write.partitionBy(source).text(path)
