@@ -1,9 +1,8 @@
 """Sparse matrices in coordinate form: operand split, duplicate handling, products.
 
 A product is an equi-join on the inner index followed by a grouped sum; the
-sum aggregates partially in each task, so a hot inner index costs its pairs
-once and never a row per pair across the shuffle.  Adaptive execution splits
-a skewed join partition.
+sum aggregates partially in each task, so pairs don't cross the shuffle one by
+one.  An inner index with many pairs is split over tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +13,8 @@ from pyspark.sql import functions as F
 from sparkgrid.functions.numeric import exact_product, exact_sum, stable_sum, thousandths
 
 OPERANDS = ("a", "b")
+#: About the most pairs of one inner index that a task of a product makes.
+MOST_PAIRS = 10_000_000
 
 
 def usable_cells(cells: DataFrame) -> DataFrame:
@@ -76,15 +77,31 @@ def operands(cells: DataFrame, duplicates: str = "sum") -> tuple[DataFrame, Data
     return a, b
 
 
+def paired(a: DataFrame, b: DataFrame, most_pairs: int = MOST_PAIRS) -> DataFrame:
+    """Join of A(i, k) and B(k, j) on k, where an index with many pairs is split over tasks.
+
+    Cells of A with such a k are dealt out by their row to parts of about ``most_pairs``
+    pairs, and each part gets a copy of B's cells with that k.
+    """
+    pairs = a.groupBy("k").agg(F.count(F.lit(1)).alias("na")).join(b.groupBy("k").agg(F.count(F.lit(1)).alias("nb")), "k")
+    parts = F.least(F.col("na"), F.ceil(F.col("na") * F.col("nb").cast("double") / most_pairs))
+    heavy = pairs.select("k", parts.cast("int").alias("parts")).where("parts > 1")
+    dealt = a.join(heavy, "k", "left").withColumn("part", F.pmod(F.xxhash64("i"), F.coalesce("parts", F.lit(1))).cast("int"))
+    copied = b.join(heavy, "k", "left").withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
+    )
+    return dealt.drop("parts").join(copied.drop("parts"), ["k", "part"])
+
+
 def pair_terms(a: DataFrame, b: DataFrame) -> DataFrame:
     """Every pairing of ``A(i, k)`` with ``B(k, j)`` and its 64-bit term."""
-    return a.join(b, "k").select("i", "k", "j", "av", "bv", exact_product("av", "bv", "matrix term").alias("term"))
+    return paired(a, b).select("i", "k", "j", "av", "bv", exact_product("av", "bv", "matrix term").alias("term"))
 
 
 def multiply(a: DataFrame, b: DataFrame) -> DataFrame:
     """Sparse product: one cell per (i, j) with at least one pairing, even if its sum is 0."""
     return (
-        a.join(b, "k")
+        paired(a, b)
         .select("i", "j", exact_product("av", "bv", "matrix term").alias("term"))
         .groupBy("i", "j")
         .agg(exact_sum("term", "matrix product").alias("v"))
@@ -162,7 +179,7 @@ def square(m: DataFrame) -> DataFrame:
     mm = merge_weights(m)
     left = mm.select("i", F.col("j").alias("k"), F.col("w").alias("w1"))
     right = mm.select(F.col("i").alias("k"), "j", F.col("w").alias("w2"))
-    return left.join(right, "k").groupBy("i", "j").agg(F.sum(F.col("w1") * F.col("w2")).alias("w2"))
+    return paired(left, right).groupBy("i", "j").agg(F.sum(F.col("w1") * F.col("w2")).alias("w2"))
 
 
 def column_check(m: DataFrame, tolerance: float = 0.01) -> DataFrame:

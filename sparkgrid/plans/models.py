@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkgrid.functions.numeric import exact_sum
+from sparkgrid.functions.text import integer_text
 from sparkgrid.functions.time import add_hours, hour_start
 from sparkgrid.operators import readings
 from sparkgrid.plans.readings import latest_versions
@@ -57,30 +58,38 @@ def traffic_count_forecast(
     return parts.withColumn("forecast", blend)
 
 
+#: The measures of a pollution reading.
+MEASURES = ("ozone", "particulates", "co_index", "so2_index", "no2_index")
+
+
 def pollution_anomaly_flags(
     spark: SparkSession, tables_dir: str, threshold: float = 3.5, accuracy: int = 10000
 ) -> DataFrame:
-    """Pollution readings whose carbon monoxide index is far from its station's normal.
+    """Measures of pollution readings that are far from their station's normal, one per row.
 
-    Normal is the station's median per hour of day; spread is the median
-    absolute deviation (both from mergeable quantile sketches).  A reading is
-    flagged when its robust score ``0.6745 * |x - median| / MAD`` exceeds
-    ``threshold``; with a zero MAD any departure from the median is flagged.
+    Normal is the station's median of the measure per hour of day; spread is the median
+    absolute deviation (both from mergeable quantile sketches).  A value is flagged when
+    its robust score ``0.6745 * |x - median| / MAD`` exceeds ``threshold``; with a zero MAD
+    any departure from the median is flagged.  Unreadable values are left out one by one.
     """
-    valid = readings.distinct_valid_readings(read_table(spark, tables_dir, POLLUTION.table), POLLUTION).withColumn(
-        "hod", F.hour("ts")
+    raw = read_table(spark, tables_dir, POLLUTION.table).dropDuplicates(POLLUTION.raw_columns())
+    values = F.array(*(F.struct(F.lit(m).alias("measure"), integer_text(m).alias("value")) for m in MEASURES))
+    timed = readings.classify(raw, POLLUTION).where(F.col("ts").isNotNull()).select(
+        POLLUTION.key().alias("source"), "ts", "file_name", "received_at", F.inline(values)
     )
-    med = valid.groupBy("source", "hod").agg(F.percentile_approx("co_index", 0.5, accuracy).alias("median"))
-    dev = valid.join(med, ["source", "hod"]).withColumn("dev", F.abs(F.col("co_index") - F.col("median")))
-    mad = dev.groupBy("source", "hod").agg(F.percentile_approx("dev", 0.5, accuracy).alias("mad"))
-    scored = dev.join(mad, ["source", "hod"]).withColumn(
+    valid = timed.where(F.col("value").isNotNull()).withColumn("hod", F.hour("ts"))
+    by = ["source", "measure", "hod"]
+    med = valid.groupBy(*by).agg(F.percentile_approx("value", 0.5, accuracy).alias("median"))
+    dev = valid.join(med, by).withColumn("dev", F.abs(F.col("value") - F.col("median")))
+    mad = dev.groupBy(*by).agg(F.percentile_approx("dev", 0.5, accuracy).alias("mad"))
+    scored = dev.join(mad, by).withColumn(
         "score",
         F.when(F.col("mad") > 0, F.lit(0.6745) * F.col("dev") / F.col("mad")).otherwise(
             F.when(F.col("dev") > 0, F.lit(float("inf"))).otherwise(F.lit(0.0))
         ),
     )
     return scored.where(F.col("score") > threshold).select(
-        "source", "ts", "co_index", "median", "mad", "score", "file_name", "received_at"
+        "source", "ts", "measure", "value", "median", "mad", "score", "file_name", "received_at"
     )
 
 

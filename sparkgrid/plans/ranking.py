@@ -186,10 +186,26 @@ def adjacency_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_pagerank_job(
-    spark: SparkSession, input_path: str | list[str], output_path: str, input_format: str = "parquet", **kw
+    spark: SparkSession,
+    input_path: str | list[str],
+    output_path: str,
+    input_format: str = "parquet",
+    lines_path: str | None = None,
+    **kw,
 ) -> IterationResult:
-    """Job entry: adjacency lists (parquet or tab-separated text) in, round snapshots and log out."""
-    return run_pagerank(spark, read_adjacency(spark, input_path, input_format), output_path, **kw)
+    """Job entry: adjacency lists (parquet or tab-separated text) in, round snapshots and log out.
+
+    With ``lines_path``, ``node<TAB>rank<TAB>neighbours`` lines of each round are written there
+    under ``round=<t>``.
+    """
+    links = read_adjacency(spark, input_path, input_format)
+    result = run_pagerank(spark, links, output_path, **kw)
+    if lines_path:
+        merged = graph.merged_adjacency(graph.clean_lines(links)).select("node", "neighbors")
+        states = result.store.read_all_rounds(result.run, result.rounds).select("round", "node", "rank")
+        lines = sinks.rank_state_lines(states.join(merged, "node", "left"), keep=("round",))
+        lines.write.partitionBy("round").text(lines_path)
+    return result
 
 
 def resume_pagerank(spark: SparkSession, link_lists: DataFrame, output_path: str, **kw) -> IterationResult:
@@ -267,12 +283,15 @@ def run_power_iteration(
     max_rounds: int = 21,
     resume: bool = False,
     stop_after: int | None = None,
+    order: int | None = None,
 ) -> IterationResult:
     """Repeat ``x <- M x`` from the start vector, without normalising.
 
     The delta is tested from round ``first_test``; the loop stops after the
     first tested round below ``tol`` or after ``max_rounds``.  ``cells`` has
-    ``i, j, w`` (repeats summed) and ``start`` has ``i, v``.
+    ``i, j, w`` (repeats summed) and ``start`` has ``i, v``.  With the matrix ``order``, the
+    vector has all indices below it, and cells outside fail the job; without it, the
+    vector has the indices that occur.
     """
     store = RoundStore(spark, output_path)
     run, done = _start(store, resume)
@@ -280,7 +299,12 @@ def run_power_iteration(
     nodes_path = store.side_path(run, "nodes")
     if done == 0:
         matrix.merge_weights(cells).write.mode("overwrite").parquet(m_path)
-        matrix.vector_nodes(spark.read.parquet(m_path), start).write.mode("overwrite").parquet(nodes_path)
+        found = matrix.vector_nodes(spark.read.parquet(m_path), start)
+        if order is not None:
+            if outside := found.where((F.col("i") < 0) | (F.col("i") >= order)).first():
+                raise ValueError(f"index {outside['i']} lies outside a matrix of order {order}")
+            found = spark.range(order).select(F.col("id").alias("i"))
+        found.write.mode("overwrite").parquet(nodes_path)
     m_p = _persist(spark.read.parquet(m_path), "j", _partitions(spark))
     node_table = spark.read.parquet(nodes_path)
     n = node_table.count()
@@ -338,11 +362,25 @@ def power_iteration_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_power_iteration_job(
-    spark: SparkSession, matrix_path: str, vector_path: str, output_path: str, input_format: str = "parquet", **kw
+    spark: SparkSession,
+    matrix_path: str,
+    vector_path: str,
+    output_path: str,
+    input_format: str = "parquet",
+    lines_path: str | None = None,
+    **kw,
 ) -> IterationResult:
-    """Job entry: weighted cells and start vector (parquet or cell lines) in, round vectors out."""
+    """Job entry: weighted cells and start vector (parquet or cell lines) in, round vectors out.
+
+    With ``lines_path``, each round's vector is written there under ``round=<t>`` as
+    ``b,i,0,<TAB>x`` lines, which this job reads as a start vector.
+    """
     cells, start = read_weights(spark, matrix_path, vector_path, input_format)
-    return run_power_iteration(spark, cells, start, output_path, **kw)
+    result = run_power_iteration(spark, cells, start, output_path, **kw)
+    if lines_path:
+        vectors = result.store.read_all_rounds(result.run, result.rounds).withColumn("j", F.lit(0))
+        sinks.coo_lines(vectors, v="x", keep=("round",)).write.partitionBy("round").text(lines_path)
+    return result
 
 
 # --- transition matrix of the link graph -------------------------------------

@@ -27,9 +27,12 @@ def key_value_lines(df: DataFrame, key: str, value: str, sep: str = "\t") -> Dat
     )
 
 
-def coo_lines(df: DataFrame, tag: str = "b", i: str = "i", j: str = "j", v: str = "v") -> DataFrame:
-    """Cells as ``<tag>,i,j,<TAB>v`` lines, readable again as a right operand."""
+def coo_lines(
+    df: DataFrame, tag: str = "b", i: str = "i", j: str = "j", v: str = "v", keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Cells as ``<tag>,i,j,<TAB>v`` lines, readable again as a right operand; ``keep`` names columns that stay."""
     return df.select(
+        *keep,
         F.concat(
             F.lit(f"{tag},"),
             F.col(i).cast("string"),
@@ -51,13 +54,15 @@ def product_cell_lines(df: DataFrame) -> DataFrame:
     )
 
 
-def rank_state_lines(df: DataFrame) -> DataFrame:
+def rank_state_lines(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``node<TAB>rank`` plus ``<TAB>`` and the neighbours when the list is not null.
 
-    The rank is printed in the shortest form that reads back as the same double.
+    The rank is printed in the shortest form that reads back as the same double; ``keep``
+    names columns that stay beside the line.
     """
     base = F.concat(F.col("node"), F.lit("\t"), F.col("rank").cast("string"))
     return df.select(
+        *keep,
         F.when(F.col("neighbors").isNull(), base)
         .otherwise(F.concat(base, F.lit("\t"), F.array_join(F.col("neighbors"), "\t")))
         .alias("line")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sparkgrid.operators import graph, matrix, timeline
 from sparkgrid.operators.upsert import CuratedTable
-from sparkgrid.plans import matrices, readings, sensors
+from sparkgrid.plans import matrices, ranking, readings, sensors
 from sparkgrid.sources import sinks
 from sparkgrid.sources.text import parse_adjacency_lines, parse_coo_lines, parse_rank_state_lines
 from tests.helpers import duck, rows_of, sql_rows
@@ -238,3 +238,23 @@ def test_typed_slot_and_vector_alignment(spark):
     assert got == {0: (1.0, 0.0), 1: (1.0, 1.0005), 2: (0.0, 0.25)}
     row = matrix.mean_truncated_change(old, new, 2).first()
     assert row["delta"] == pytest.approx((1000 + 0 + 250) / 1000 / 2) and row["nodes"] == 3
+
+
+def test_a_hot_inner_index_is_split(spark):
+    a = spark.range(3000).selectExpr("id AS i", "IF(id % 10 = 0, id, 7) AS k", "id AS av")
+    b = spark.range(60).selectExpr("IF(id < 40, 7, id) AS k", "id AS j", "id AS bv")
+    plain = a.join(b, "k").select("i", "k", "j")
+    split = matrix.paired(a, b, most_pairs=10_000)
+    assert split.select("i", "k", "j").exceptAll(plain).count() == 0 and split.count() == plain.count()
+    assert max(r["count"] for r in split.groupBy("k", "part").count().collect()) < 15_000
+
+
+def test_round_lines_are_the_next_start_vector(spark, tmp_out):
+    with open(f"{tmp_out}/cells", "w") as f:
+        f.write("a,0,1,0.5\na, 1,0, 1.0\na,0,0,0.25\nb,0,0,1\nb,1,0,2.5\n")
+    source = f"{tmp_out}/cells"
+    two = ranking.run_power_iteration_job(spark, source, source, f"{tmp_out}/two", "text", f"{tmp_out}/lines", order=3, max_rounds=2)
+    one = ranking.run_power_iteration_job(spark, source, f"{tmp_out}/lines/round=1", f"{tmp_out}/one", "text", order=3, max_rounds=1)
+    assert {r.i: r.x for r in one.state.collect()} == {r.i: r.x for r in two.state.collect()} == {0: 0.875, 1: 1.5, 2: 0.0}
+    with pytest.raises(ValueError, match="outside"):
+        ranking.run_power_iteration_job(spark, source, source, f"{tmp_out}/bad", "text", order=1)

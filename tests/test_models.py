@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from sparkgrid.plans import models, ranking
+from sparkgrid.sources.tables import POLLUTION, SCHEMAS
 
 
 def test_forecast_matches_a_direct_computation(spark, data_root):
@@ -31,13 +32,17 @@ def test_forecast_matches_a_direct_computation(spark, data_root):
         assert got[sensor]["forecast"] == pytest.approx(want)
 
 
-def test_anomaly_scores_exceed_threshold(spark, data_root):
-    tables = os.path.join(data_root, "sf0.01")
-    flags = models.pollution_anomaly_flags(spark, tables).collect()
-    assert flags
-    for r in flags:
-        assert r["score"] > 3.5
-        assert abs(r["co_index"] - r["median"]) > 0
+@pytest.mark.parametrize("measure", models.MEASURES)
+def test_an_outlier_in_any_measure_is_flagged(spark, tmp_out, measure):
+    # Made-up readings of one station, with one wild value and one unreadable one.
+    usual = [dict.fromkeys(models.MEASURES, str(50 + k % 5)) | {"ts_text": f"2014-08-{k % 28 + 1:02d} 08:{k % 60:02d}:00"} for k in range(200)]
+    usual[17][measure], usual[30][measure] = "500", "-"
+    rows = [r | {"lon": "1", "lat": "2", "file_name": "pollutionData7.csv", "received_at": None} for r in usual]
+    schema = SCHEMAS[POLLUTION.table]
+    table = spark.createDataFrame([tuple(r[f] for f in schema.names) for r in rows], schema)
+    table.write.parquet(f"{tmp_out}/pollution_readings.parquet")
+    flags = models.pollution_anomaly_flags(spark, tmp_out).collect()
+    assert [(r["source"], r["measure"], r["value"]) for r in flags] == [("7.csv", measure, 500)]
 
 
 def test_every_sensor_gets_one_cluster(spark, data_root):
