@@ -6,6 +6,8 @@ Jobs:
   daily-average      sensor rows -> file_name,average lines (--feed traffic|pollution,
                      --days to divide by another number than the month's days)
   range-extract      sensor rows -> per-file CSV folders, quarantine and manifest
+  monthly-average    sensor rows -> file_name,month,hour,average lines for --month, all hours
+  rebuild-files      traffic rows -> a CSV folder per sensor in time order, and lines moved
   ingest             sensor rows -> typed readings and quarantine
   matrix-multiply    tagged cells -> i,j<TAB>v lines (--dense for the full grid)
   matrix-vector      cells and vector -> b,i,0,<TAB>y lines (input "cells,vector")
@@ -23,7 +25,7 @@ from __future__ import annotations
 
 import argparse
 
-from sparkgrid.plans import graphs, matrices, ranking, sensors
+from sparkgrid.plans import files, graphs, matrices, ranking, sensors, series
 from sparkgrid.session import build_session
 from sparkgrid.sources.tables import POLLUTION, TRAFFIC
 
@@ -57,6 +59,10 @@ def run(spark, a: argparse.Namespace) -> str:
         sensors.run_daily_average_job(spark, inputs, a.output, feed, fmt, a.month, a.hour, a.days)
     elif a.job == "range-extract":
         sensors.run_range_extract_job(spark, inputs, a.output, feed, input_format=fmt)
+    elif a.job == "monthly-average":
+        series.run_monthly_averages_job(spark, inputs, a.output, feed, fmt, tuple(a.month.split(",")))
+    elif a.job == "rebuild-files":
+        files.run_files_rebuild_job(spark, inputs, a.output, fmt)
     elif a.job == "ingest":
         sensors.run_ingest_job(spark, inputs, f"{a.output}/readings", f"{a.output}/quarantine", feed, fmt)
     elif a.job == "matrix-multiply":

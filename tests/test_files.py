@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from sparkgrid.__main__ import parser, run
 from sparkgrid.plans import files, sensors
 from sparkgrid.sources.tables import POLLUTION, SCHEMAS, TRAFFIC
 from tests.helpers import assert_same, duck
@@ -32,7 +33,7 @@ def test_rebuilt_files_read_back_the_same(spark, tmp_out):
     notes = ["OK", 'he said "stop", twice', " padded ", "", "back\\slash\\", '"']
     rows = [(n, "1", "", "3", " 4", f"2014-08-0{k % 3 + 1}T0{k}:00:00", "12 ", str(k), str(k % 2), "old.csv", None) for k, n in enumerate(notes)]
     spark.createDataFrame(rows * 2, SCHEMAS[TRAFFIC.table]).write.parquet(f"{tmp_out}/in")
-    files.run_files_rebuild_job(spark, f"{tmp_out}/in", f"{tmp_out}/out")
+    run(spark, parser().parse_args(["rebuild-files", f"{tmp_out}/in", f"{tmp_out}/out"]))
     want = {}
     for r in sorted(rows * 2, key=lambda r: (r[5], r[:9])):
         want.setdefault(f"trafficData{r[8]}.csv", [[TRAFFIC.header_time if f == "ts_text" else f for f in TRAFFIC.fields]]).append(list(r[:9]))
