@@ -34,9 +34,12 @@ def _documents(scored: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies; rows are told apart by their place."""
+    """Keep one document of each group of near copies; rows are told apart by their place.
+
+    Near copies share at least 80 % of their runs of five words.
+    """
     rows = docs.withColumn("row_place", F.monotonically_increasing_id())
-    groups = ngram_join.find_components(rows, key="row_place")
+    groups = ngram_join.find_components(rows, size=5, percent=80, key="row_place")
     first = groups.where("row_place = component_id").select("row_place")
     return rows.join(first, "row_place", "left_semi").select(docs.columns)
 

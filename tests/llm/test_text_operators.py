@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from sparkgrid.llm import bpe, chat, language_model, ngram_join, packing, quality, rules, sharding, toxicity
 from sparkgrid.llm.pieces import piece_encoder, tokenizer_file
 
@@ -139,6 +140,14 @@ def test_ngram_join_finds_every_link(spark):
     )
 
 
+def test_the_corpus_keeps_one_of_two_texts_that_share_four_fifths(spark):
+    words = [f"w{n}" for n in range(220)]
+    # 176 of 216 runs of five words are shared, and 177 of 217 runs of four.
+    made = [" ".join(words[:200]), " ".join(words[:180] + words[200:]), " ".join(words[100:])]
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows(made), DOCS), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
+
+
 def test_language_model_has_the_plain_counts_and_beats_them(spark):
     known = spark.createDataFrame(
         [(i, i % 7 == 2, f"the {'cat' if i % 2 else 'dog'} {'meows' if i % 2 else 'barks'} " * 9) for i in range(60)]
