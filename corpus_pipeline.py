@@ -36,9 +36,12 @@ def _documents(scored: DataFrame, docs: DataFrame) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies; rows are told apart by their place.
 
-    Near copies share at least 80 % of their runs of five words.
+    Near copies share at least 80 % of their runs of five words.  The places are written once,
+    since another reading of the documents can number them otherwise.
     """
-    rows = docs.withColumn("row_place", F.monotonically_increasing_id())
+    path = scratch_path(spark, "places")
+    docs.withColumn("row_place", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
     groups = ngram_join.find_components(rows, size=5, percent=80, key="row_place")
     first = groups.where("row_place = component_id").select("row_place")
     return rows.join(first, "row_place", "left_semi").select(docs.columns)

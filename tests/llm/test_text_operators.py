@@ -148,6 +148,18 @@ def test_the_corpus_keeps_one_of_two_texts_that_share_four_fifths(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
 
 
+def test_no_text_is_lost_when_each_reading_has_another_order(spark):
+    made = [prose(n // 2, 40) for n in range(80)]
+    source = spark.createDataFrame(rows(made), DOCS).coalesce(1)
+
+    def shuffled(frames):
+        for frame in frames:
+            yield frame.iloc[np.random.default_rng().permutation(len(frame))]
+
+    kept = corpus_pipeline.keep_one_of_each(spark, source.mapInPandas(shuffled, DOCS), "")
+    assert sorted(r.text for r in kept.collect()) == sorted(set(made))
+
+
 def test_language_model_has_the_plain_counts_and_beats_them(spark):
     known = spark.createDataFrame(
         [(i, i % 7 == 2, f"the {'cat' if i % 2 else 'dog'} {'meows' if i % 2 else 'barks'} " * 9) for i in range(60)]
