@@ -1,56 +1,43 @@
 """Score texts by a hierarchical Pitman-Yor model of their words.
 
-A word's probability depends on the last very frequent word before it, its context.  Each
-context is a restaurant; the restaurants share a parent over all words, whose own base is
-even over the known words and one more, which stands for every unknown word.  Customers are
-seated anew in each Gibbs sweep, and predictions are averaged over sweeps.
+A word's probability depends on the word before it, its context; a text's first word follows
+the end of another.  Each context is a restaurant; the restaurants share a parent over all
+words, whose own base is even over the known words and one more, which stands for every
+unknown word.  Customers are seated anew in each Gibbs sweep, by the tables that the sweep
+before it left in all restaurants, and the probabilities of the sweeps are averaged.
 
-Texts are worked on in blocks.  A block sends its distinct pairs of word and context, with
-their counts, to the parts of the vocabulary.  There the counts of all blocks meet,
-tables are sampled, and what the block needs for its words goes back to it.
+A lone customer always has one table, so sweeps only seat pairs of words met twice or more.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkgrid.llm.features import id_remainder
-from sparkgrid.llm.words import LOWER, SPACE, Texts, read_texts
+from sparkgrid.llm.words import Texts, read_texts
 from sparkgrid.session import scratch_path
 from sparkgrid.sources.tables import read_table
 
-CONTEXTS = 15
 DISCOUNT, STRENGTH = 0.75, 1.0
 BURN_IN, SWEEPS = 2, 4
-BLOCK_BYTES = 8 << 20
 #: Stands for the end of a text among the word hashes.
 END = np.uint64(1)
 
 
-def tokens(texts: Texts, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(word, context, tokens of each text): every text's words and then its end."""
     hashes = np.maximum(texts.hashes(lower=True), np.uint64(2))
     count = np.diff(texts.words) + 1
-    bounds = np.concatenate([[0], np.cumsum(count)])
-    word = np.full(bounds[-1], END)
+    word = np.full(count.sum(), END)
     word[np.arange(len(hashes)) + texts.owner()] = hashes
-    context = np.zeros(len(word), np.int64)
-    if len(frequent):
-        found = np.minimum(np.searchsorted(frequent, word), len(frequent) - 1)
-        mark = np.where(frequent[found] == word, np.arange(len(word)), -1)
-        last = np.concatenate([[-1], np.maximum.accumulate(mark)[:-1]])
-        inside = last >= np.repeat(bounds[:-1], count)
-        context[inside] = found[last[inside]] + 1
-    return word, context, count
+    return word, np.concatenate([[END], word[:-1]]), count
 
 
 def seat(customers: np.ndarray, pull: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -69,188 +56,101 @@ def seat(customers: np.ndarray, pull: np.ndarray, random: np.random.Generator) -
     return tables
 
 
-def sample_tables(
-    word: np.ndarray, context: np.ndarray, customers: np.ndarray, words: int, parts: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Mean tables of each pair, and of each word in the parent, over sweeps; and the pairs' words.
+def _seated(pairs: DataFrame, customers: str, pull: str, sweep: int) -> DataFrame:
+    """The rows with the tables that their customers take in this sweep."""
 
-    ``word`` numbers the ``words``.  The pairs are one of ``parts`` even parts of the
-    vocabulary, from which the tables of all are estimated.
-    """
-    random = np.random.default_rng(0)
-    tables = np.minimum(customers, 1).astype(float)
-    mean, mean_root = np.zeros(len(word)), np.zeros(words)
-    root = np.minimum(np.bincount(word, tables, words), 1)
-    base = 1 / (1 + parts * root.sum())
-    for sweep in range(BURN_IN + SWEEPS):
-        guests = np.bincount(word, tables, words)
-        held = STRENGTH + DISCOUNT * parts * root.sum()
-        parent = (guests - DISCOUNT * root + held * base) / (STRENGTH + parts * guests.sum())
-        in_context = parts * np.bincount(context, tables, CONTEXTS + 1)
-        tables = seat(customers, (STRENGTH + DISCOUNT * in_context[context]) * parent[word], random)
-        root = seat(np.bincount(word, tables, words), np.full(words, held * base), random)
-        if sweep >= BURN_IN:
-            mean += tables / SWEEPS
-            mean_root += root / SWEEPS
-    return mean, mean_root, np.bincount(word, mean, words)
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        random = np.random.default_rng([sweep, TaskContext.get().partitionId()])
+        for frame in frames:
+            yield frame.assign(tables=seat(frame[customers].to_numpy(), frame[pull].to_numpy(), random)).drop(columns=pull)
 
+    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pairs.drop(pull).schema)
+    return pairs.mapInPandas(run, f"{kept}, tables double")
 
-def _survey(docs: DataFrame) -> tuple[int, np.ndarray]:
-    """Bytes of all texts, and the most frequent training words."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = 0
-        for batch in batches:
-            training = batch.filter(pc.invert(batch.column(1)))
-            size += pc.sum(pc.binary_length(batch.column(0))).as_py() or 0
-            for _, _, texts in read_texts(training.column(0)):
-                word, n = np.unique(texts.hashes(lower=True), return_counts=True)
-                top = np.argsort(-n)[: 8 * CONTEXTS]
-                yield table("word", word[top].view(np.int64), n[top])
-        yield table("size", np.zeros(1, np.int64), np.array([size]))
+def _written(frame: DataFrame, label: str) -> DataFrame:
+    path = scratch_path(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
 
-    def table(kind: str, key: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([kind] * len(n), pa.string()), pa.array(key), pa.array(n)], ["kind", "key", "n"])
 
-    sums = docs.select("text", "held_out").mapInArrow(count, "kind string, key long, n long")
-    sums = sums.groupBy("kind", "key").agg(F.sum("n").alias("n"))
-    top = sums.where("kind = 'word'").orderBy(F.desc("n"), "key").limit(CONTEXTS)
-    found = top.unionByName(sums.where("kind != 'word'")).toPandas()
-    frequent = np.sort(found.loc[found["kind"] == "word", "key"].to_numpy(np.int64).view(np.uint64))
-    return int(found.loc[found["kind"] == "size", "n"].sum()), frequent
+def _read_tokens(docs: DataFrame) -> DataFrame:
+    """(row, doc_id, held_out, context, word) of every token; ``row`` tells repeated documents apart."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 40
+        for batch in batches:
+            for start, rows, texts in read_texts(batch.column(2)):
+                word, context, count = tokens(texts)
+                owner = np.repeat(np.arange(rows), count)
+                ids, out = (batch.column(k).slice(start, rows).take(pa.array(owner)) for k in (0, 1))
+                columns = [pa.array(row + owner), ids, out, pa.array(context.view(np.int64)), pa.array(word.view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "held_out", "context", "word"])
+                row += rows
+
+    source = docs.select(F.col("doc_id").cast("long"), "held_out", "text")
+    return source.mapInArrow(run, "row long, doc_id long, held_out boolean, context long, word long")
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
     """Score (doc_id, held_out, text) rows by a model of those that aren't held out.
 
     Null and empty texts are their end alone.  Repeated rows are scored each.  Without
-    training texts all words are unknown.  Blocks are cut by the order of the input, which
-    must be files or another source that reads alike each time.
+    training texts all words are unknown.  The documents are read twice, in any order.
     """
-    spark = docs.sparkSession
-    size, frequent = _survey(docs)
-    parts = 1 << max(0, math.ceil(math.log2(max(1, size / BLOCK_BYTES))))
-    shift = np.uint64(64 - int(math.log2(parts)))
-
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """(block, doc ids, held out, tokens of each text, pair of each token), and the pairs' (word, context, count)."""
-        number, held = TaskContext.get().partitionId() << 32, []
-
-        def close() -> tuple:
-            ids, out, counts, word, context = zip(*held, strict=True)
-            out, counts = np.concatenate(out), np.concatenate(counts)
-            word, context = np.concatenate(word), np.concatenate(context)
-            order = np.lexsort((context, word))
-            new = np.ones(len(order), bool)
-            new[1:] = (word[order][1:] != word[order][:-1]) | (context[order][1:] != context[order][:-1])
-            pair = np.empty(len(order), np.int64)
-            pair[order] = np.cumsum(new) - 1
-            n = np.bincount(pair, ~np.repeat(out, counts)).astype(np.int64)
-            first = order[new]
-            return number, pa.concat_arrays(ids), out, counts, pair, word[first], context[first], n
-
-        total = 0
-        for batch in batches:
-            for start, rows, texts in read_texts(batch.column(2)):
-                word, context, counts = tokens(texts, frequent)
-                out = batch.column(1).slice(start, rows).to_numpy(zero_copy_only=False).astype(bool)
-                held.append((batch.column(0).slice(start, rows), out, counts, word, context))
-                total += len(texts.data)
-                if total >= BLOCK_BYTES:
-                    yield close()
-                    number, total, held = number + 1, 0, []
-        if held:
-            yield close()
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, _, _, _, _, word, context, n in blocks(batches):
-            part = (word >> shift).astype(np.int64) if parts > 1 else np.zeros(len(word), np.int64)
-            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
-            rows = [
-                (int(part[a]), block, *(x[a:b].tobytes() for x in (word, context.astype("u1"), n.astype("<u4"))))
-                for a, b in zip(cuts, cuts[1:], strict=False)
-            ]
-            yield _batch(rows, ["part", "block", "word", "context", "n"])
-
-    def answer(asked: pd.DataFrame) -> pd.DataFrame:
-        asked = asked.sort_values("block")
-        word, context, n = (
-            np.concatenate([np.frombuffer(x, kind) for x in asked[name]])
-            for name, kind in (("word", "<u8"), ("context", "u1"), ("n", "<u4"))
+    met = _read_tokens(docs)
+    pairs = _written(met.groupBy("context", "word").agg(F.count_if(~F.col("held_out")).alias("n")), "pairs")
+    none = F.array().cast("array<double>")
+    lone = F.count_if(F.col("n") == 1).alias("lone")
+    contexts = pairs.groupBy("context").agg(F.sum("n").alias("customers"), lone).withColumn("tables", none)
+    words = pairs.groupBy("word").agg(F.sum("n").alias("known"), lone).withColumn("own", none)
+    total, vocabulary = words.agg(F.coalesce(F.sum("known"), F.lit(0)), F.count_if(F.col("known") > 0)).first()
+    base, root = 1 / (vocabulary + 1), float(vocabulary)
+    parents: list[tuple[float, float]] = []  # by sweep: customers of the parent with its strength, and what it leaves to the base
+    seated = pairs.where("n > 1").withColumns({"tables": F.lit(1.0), "mean": F.lit(0.0)})
+    for sweep in range(BURN_IN + SWEEPS + 1):
+        if sweep:
+            held, rest = parents[-1]
+            chance = F.element_at("own", -1) / held + rest / held * base
+            pull = (STRENGTH + DISCOUNT * F.element_at("tables", -1)) * chance
+            ready = seated.drop("tables").join(contexts.select("context", "tables"), "context")
+            ready = ready.join(words.select("word", "own"), "word").select("context", "word", "n", "mean", pull.alias("pull"))
+            share = 1 / SWEEPS if sweep > BURN_IN else 0.0
+            seated = _seated(ready.sortWithinPartitions("word", "context"), "n", "pull", sweep)
+            seated = _written(seated.withColumn("mean", F.col("mean") + share * F.col("tables")), "seated")
+        more = F.sum("tables").alias("more")
+        guests = F.col("lone") + F.coalesce("more", F.lit(0.0))
+        contexts = _written(
+            contexts.join(seated.groupBy("context").agg(more), "context", "left")
+            .select("context", "customers", "lone", F.array_append("tables", guests).alias("tables")),
+            "contexts",
         )
-        words, number = np.unique(word, return_inverse=True)
-        pair = number * (CONTEXTS + 1) + context
-        pairs, pair = np.unique(pair, return_inverse=True)
-        customers = np.bincount(pair, n, len(pairs))
-        owner, place = pairs // (CONTEXTS + 1), pairs % (CONTEXTS + 1)
-        tables, root, guests = sample_tables(owner, place, customers, len(words), parts)
-        count = np.bincount(owner, customers, len(words))
-        sums = [
-            *np.bincount(place, customers, CONTEXTS + 1), *np.bincount(place, tables, CONTEXTS + 1),
-            root.sum(), (count > 0).sum(),
-        ]
-        own = (customers - DISCOUNT * tables).astype("<f4")[pair]
-        shared = (guests - DISCOUNT * root).astype("<f4")[number]
-        known = count.astype("<u4")[number]
-        ends = np.cumsum(asked["context"].str.len().to_numpy())
-        rows = [
-            (b, int(asked["part"].iloc[0]), own[e - k : e].tobytes(), shared[e - k : e].tobytes(), known[e - k : e].tobytes(), None)
-            for b, e, k in zip(asked["block"], ends, asked["context"].str.len(), strict=True)
-        ]
-        rows[0] = (*rows[0][:-1], [float(x) for x in sums])
-        return pd.DataFrame(rows, columns=["block", "part", "own", "shared", "known", "sums"])
-
-    source = docs.select("doc_id", "held_out", "text")
-    asked = source.mapInArrow(ask, "part long, block long, word binary, context binary, n binary")
-    path = scratch_path(spark, "tables")
-    asked.groupBy("part").applyInPandas(
-        answer, "block long, part long, own binary, shared binary, known binary, sums array<double>"
-    ).write.parquet(path)
-    answers = spark.read.parquet(path)
-    width = 2 * (CONTEXTS + 1) + 2
-    sums = answers.where("sums IS NOT NULL").agg(*(F.sum(F.col("sums")[k]) for k in range(width))).first()
-    sums = np.array([x or 0.0 for x in sums])
-    customers, tables = sums[: CONTEXTS + 1], sums[CONTEXTS + 1 : -2]
-    total, vocabulary = int(customers.sum()), int(sums[-1])
-    back_off = (STRENGTH + DISCOUNT * tables) / (STRENGTH + customers)
-    root_off = (STRENGTH + DISCOUNT * sums[-2]) / (STRENGTH + tables.sum())
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, ids, out, counts, pair, _, context, _ in blocks(batches):
-            row = (block, ids.to_pylist(), out.tolist(), counts.tolist(), pair.astype("<u4").tobytes(), context.astype("u1").tobytes())
-            yield _batch([row], ["block", "ids", "held_out", "counts", "pair", "context"])
-
-    def finish(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        row, answers = texts.iloc[0], answers.sort_values("part")
-        own, shared, known = (
-            np.frombuffer(b"".join(answers[name]), kind) for name, kind in (("own", "<f4"), ("shared", "<f4"), ("known", "<u4"))
+        dishes = words.join(seated.groupBy("word").agg(more), "word", "left").select(
+            "word", "known", "lone", "own", guests.cast("long").alias("guests"),
+            F.lit((STRENGTH + DISCOUNT * root) * base).alias("pull"),
         )
-        context = np.frombuffer(row["context"], "u1")
-        if len(own) != len(context):
-            raise RuntimeError("the documents were read in another order than before")
-        parent = shared / (STRENGTH + tables.sum()) + root_off / (vocabulary + 1)
-        chance = np.log10(own / (STRENGTH + customers[context]) + back_off[context] * parent)
-        plain = np.log10((known + 1.0) / (total + vocabulary + 1))
-        pair = np.frombuffer(row["pair"], "<u4")
-        starts = np.concatenate([[0], np.cumsum(row["counts"])])[:-1]
-        return pd.DataFrame({
-            "doc_id": pd.array(row["ids"], "Int64"), "held_out": row["held_out"], "n_tokens": row["counts"],
-            "n_known": np.add.reduceat((known > 0).astype(np.int64)[pair], starts), "train_tokens": total,
-            "base_score": np.add.reduceat(plain[pair], starts), "score": np.add.reduceat(chance[pair], starts),
-        })
-
-    encoded = source.mapInArrow(
-        encode,
-        "block long, ids array<long>, held_out array<boolean>, counts array<long>, pair binary, context binary",
-    )
-    return encoded.groupBy("block").cogroup(answers.drop("sums").groupBy("block")).applyInPandas(
-        finish,
-        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
+        dishes = _written(_seated(dishes, "guests", "pull", sweep), "words")
+        customers, root = (x or 0.0 for x in dishes.agg(F.sum("guests"), F.sum("tables")).first())
+        parents.append((STRENGTH + customers, STRENGTH + DISCOUNT * root))
+        own = F.array_append("own", F.col("guests") - DISCOUNT * F.col("tables"))
+        words = dishes.select("word", "known", "lone", own.alias("own"))
+
+    def left(k: int) -> Column:
+        """What a context leaves to its parent in a sweep, times the word's chance there."""
+        held, rest = parents[k]
+        return (STRENGTH + DISCOUNT * F.col("tables")[k]) * (F.col("own")[k] / held + rest / held * base)
+
+    kept = range(BURN_IN + 1, BURN_IN + SWEEPS + 1)
+    chance = (F.col("n") - DISCOUNT * F.col("mean") + sum(left(k) for k in kept) / SWEEPS) / (STRENGTH + F.col("customers"))
+    single = pairs.where("n < 2").withColumn("mean", F.col("n").cast("double"))
+    scored = single.unionByName(seated.drop("tables")).join(contexts, "context").join(words, "word").select(
+        "context", "word", (F.col("known") > 0).alias("known"), F.log10(chance).alias("score"),
+        F.log10((F.col("known") + 1) / (total + vocabulary + 1)).alias("base_score"),
     )
-
-
-def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], names)
+    return met.join(scored, ["context", "word"]).groupBy("row", "doc_id", "held_out").agg(
+        F.count("*").alias("n_tokens"), F.count_if("known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        F.sum("base_score").alias("base_score"), F.sum("score").alias("score"),
+    ).drop("row")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -177,6 +177,16 @@ def test_language_model_has_the_plain_counts_and_beats_them(spark):
     assert scored[2].score > scored[2].base_score
 
 
+def test_language_model_knows_phrases_of_ordinary_words(spark):
+    # Forty words, all equally frequent; each of the first twenty is always followed by its own partner.
+    random = np.random.default_rng(3)
+    made = [(i, False, " ".join(f"a{n} b{n}" for n in random.permutation(20))) for i in range(40)]
+    made += [(100, True, "a3 b3 a7 b7"), (101, True, "a3 b7 a7 b3")]
+    scored = {r.doc_id: r for r in language_model.score_texts(spark.createDataFrame(made, "doc_id long, held_out boolean, text string")).collect()}
+    assert scored[100].base_score == pytest.approx(scored[101].base_score)
+    assert scored[100].score > scored[101].score + 2
+
+
 def test_toxic_clauses(spark):
     plain = toxicity.Lexicon()
     model = toxicity.ToxicityModel(plain, toxicity.PRIOR)
