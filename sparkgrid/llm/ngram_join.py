@@ -211,6 +211,10 @@ def find_components(
         return [pa.array([raw[8 * a : 8 * b] for a, b in zip(bounds, bounds[1:], strict=False)], pa.binary()), np.diff(bounds), set_marks(grams, bounds)]
 
     chosen = texts.join(members.select("id", "root"), "id").select("root", "text")
+    # Sets that only rows without a key hold are found by their marks.
+    keyless = map_texts(texts.where("id IS NULL").select("text", F.col("text").alias("kept")), "n long, mark long", describe)
+    keyless = keyless.where("n > 0").dropDuplicates(["mark"]).join(members.where("id IS NULL").select("mark", "root"), "mark")
+    chosen = chosen.unionByName(keyless.select("root", F.col("kept").alias("text")))
     path = scratch_path(spark, "groups")
     map_texts(chosen, "grams binary, n long, mark long", contents).write.parquet(path)
     held = spark.read.parquet(path)

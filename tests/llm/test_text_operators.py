@@ -140,6 +140,14 @@ def test_ngram_join_finds_every_link(spark):
     )
 
 
+def test_ngram_join_links_through_a_text_without_a_key(spark):
+    words = [f"w{n}" for n in range(108)]
+    made = [(1, words[:100]), (None, words[4:104]), (2, words[8:]), (None, ["other", "text"])]
+    frame = spark.createDataFrame([(i, " ".join(w)) for i, w in made], "doc_id long, text string")
+    found = ngram_join.find_components(frame).collect()
+    assert Counter((r.doc_id, r.component_id) for r in found) == Counter([(1, 1), (None, 1), (2, 1), (None, None)])
+
+
 def test_the_corpus_keeps_one_of_two_texts_that_share_four_fifths(spark):
     words = [f"w{n}" for n in range(220)]
     # 176 of 216 runs of five words are shared, and 177 of 217 runs of four.
