@@ -6,10 +6,10 @@ far more than ``MATCHES`` coordinates (fewer: about one pair in ten million at t
 threshold), so they share one of their rarest pairs; the lists of the others, which common
 passages make long, are skipped.
 
-Each list first compares its members with its least one, which already joins a family of near
-copies however large it is.  Only members of lists that still hold several groups then meet
-those of other groups: collisions are counted, and pairs with enough of them are confirmed on
-the full sets.
+Each list first compares its members with the most central one, which joins most of a family of
+near copies however large it is.  Only members of lists that still hold several families then
+meet those of other families: collisions are counted, and pairs with enough of them are
+confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,28 +56,66 @@ def collide(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return alive
 
 
-def compare_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs (a, b) of marks that collide often enough, from rows (part, family, mark, signature) in order of part.
+class Members:
+    """Documents in order of the list part that they are in, each with its family, signature and set."""
+
+    def __init__(self, rows: pa.Table):
+        self.part, self.coordinate, self.family, self.mark, posted = (rows.column(k).to_numpy() for k in range(5))
+        self.family = self.family.copy()
+        self.signed = _flat(rows.column(5)).reshape(-1, COORDINATES)
+        self.posted = (posted[:, None] >> np.arange(COORDINATES) & 1).astype(bool)
+        grams = rows.column(6).combine_chunks()
+        self.sizes = pc.list_value_length(grams).to_numpy()
+        codes = np.unique(_flat(grams), return_inverse=True)[1]
+        self.codes, self.begins = codes, np.cumsum(self.sizes) - self.sizes
+        self.kinds = int(codes.max(initial=0)) + 1
+
+    def contents(self, rows: np.ndarray) -> np.ndarray:
+        """The sets of these rows, each n-gram with the place of its row in ``rows``."""
+        n = self.sizes[rows].astype(np.int64)
+        place = np.repeat(np.arange(len(rows)), n)
+        return place * self.kinds + self.codes[np.arange(n.sum()) + np.repeat(self.begins[rows] - np.cumsum(n) + n, n)]
+
+    def linked(self, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+        """Which pairs of rows have ``percent`` of the union of their full sets in common."""
+        both = np.sort(np.concatenate([self.contents(a), self.contents(b)]))
+        shared = np.bincount(both[1:][both[1:] == both[:-1]] // self.kinds, minlength=len(a))
+        return 100 * shared >= percent * (self.sizes[a] + self.sizes[b] - shared)
+
+    def links(self, percent: int) -> tuple[np.ndarray, np.ndarray]:
+        """Marks of linked documents of different families; a link makes two families of a part one."""
+        found: list[np.ndarray] = [np.zeros(0, np.int64)]
+        at, step = np.arange(len(self.part)), 1
+        while len(at := at[at + step < len(self.part)]) and len(at := at[self.part[at] == self.part[at + step]]):
+            a = at[self.family[at] != self.family[at + step]]
+            a = a[collide(self.signed[a], self.signed[a + step])]
+            # A pair in several lists counts in the one of the first coordinate.
+            same = (self.signed[a] == self.signed[a + step]) & self.posted[a] & self.posted[a + step]
+            a = a[same.argmax(1) == self.coordinate[a]]
+            for rows in np.array_split(a, len(a) // 4096 + 1):
+                rows = rows[self.linked(rows, rows + step, percent)]
+                found.append(rows + (rows + step << 32))
+                for i in rows.tolist():
+                    old = self.family[i + step]
+                    low, high = (np.searchsorted(self.part, self.part[i], side=x) for x in ("left", "right"))
+                    part = self.family[low:high]
+                    part[part == old] = self.family[i]
+            step += 1
+        pairs = np.concatenate(found)
+        return self.mark[pairs & 0xFFFFFFFF], self.mark[pairs >> 32]
 
-    Members of one part meet unless they are of one family.
-    """
+
+def _flat(lists: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+    return lists.flatten().to_numpy()
+
+
+def compare_parts(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Linked pairs (a, b) of marks from the rows of :class:`Members`, which come in order of part."""
     held: pa.Table | None = None
-    names = ["a", "b"]
-
-    def pairs(rows: pa.Table) -> pa.RecordBatch:
-        rows = rows.combine_chunks()
-        part, family, mark = (rows.column(k).to_numpy() for k in range(3))
-        signed = rows.column(3).combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
-        first, second, step = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 1
-        at = np.arange(len(part))
-        while len(at := at[at + step < len(part)]) and len(at := at[part[at] == part[at + step]]):
-            new = at[family[at] != family[at + step]]
-            near = new[collide(signed[new], signed[new + step])]
-            first.append(mark[near])
-            second.append(mark[near + step])
-            step += 1
-        a, b = np.concatenate(first), np.concatenate(second)
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names)
+
+    def compared(rows: pa.Table) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([*map(pa.array, Members(rows).links(percent))], ["a", "b"])
 
     for batch in batches:
         rows = pa.Table.from_batches([batch])
@@ -84,17 +123,20 @@ def compare_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         part = held.column(0).to_numpy()
         cut = int(np.searchsorted(part, part[-1])) if len(part) else 0  # the last part may go on in the next batch
         if cut:
-            yield pairs(held.slice(0, cut))
+            yield compared(held.slice(0, cut))
             held = held.slice(cut)
     if held is not None and len(held):
-        yield pairs(held)
+        yield compared(held)
+
+
+def _contents(sets: DataFrame, marks: DataFrame) -> DataFrame:
+    """The set of each of these marks, once."""
+    return _written(sets.select("mark", "grams").join(marks.distinct(), "mark", "left_semi").dropDuplicates(["mark"]), "contents")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of marks whose full sets have ``percent`` of their union in common."""
-    marks = pairs.select(F.explode(F.array("a", "b")).alias("mark")).distinct()
-    contents = sets.select("mark", "grams").join(marks, "mark", "left_semi").dropDuplicates(["mark"])
-    contents = _written(contents, "contents")
+    contents = _contents(sets, pairs.select(F.explode(F.array("a", "b")).alias("mark")))
     sides = pairs.join(contents.select(F.col("mark").alias("a"), F.col("grams").alias("x")), "a").join(
         contents.select(F.col("mark").alias("b"), F.col("grams").alias("y")), "b"
     )
@@ -147,22 +189,25 @@ def mark_near_copies(
 
     posts = signed.select("mark", F.posexplode("signature").alias("k", "value"))
     posts = posts.selectExpr("mark", f"CAST(value AS long) * {COORDINATES} + k AS pair")
-    held = posts.groupBy("pair").agg(F.count("mark").alias("held"), F.min("mark").alias("least"))
-    rarest = F.slice(F.array_sort(F.collect_list(F.struct("held", "pair", "least"))), 1, COORDINATES - MATCHES + 1)
-    lists = posts.join(held, "pair").groupBy("mark").agg(rarest.alias("posts")).select("mark", F.inline("posts"))
-    lists = _written(lists.where("held > 1").select("pair", "mark", "least"), "lists")
-
+    held = posts.groupBy("pair").agg(F.count("mark").alias("held"))
+    rarest = F.slice(F.array_sort(F.collect_list(F.struct("held", "pair"))), 1, COORDINATES - MATCHES + 1)
+    ranked = posts.join(held, "pair").groupBy("mark").agg(rarest.alias("posts"), F.sum("held").alias("central"))
+    bits = f"aggregate(posts, 0L, (m, x) -> m | shiftleft(1L, CAST(x.pair & {COORDINATES - 1} AS int))) AS posted"
+    lists = _written(ranked.selectExpr("mark", "central", bits, "inline(posts)").where("held > 1").drop("held"), "lists")
+
+    # The member with the most common values lies in the middle of a family, so most others link to it.
+    middle = lists.groupBy("pair").agg(F.max_by("mark", F.struct("central", "mark")).alias("middle"))
     brief = signed.select("mark", "n", "signature")
     agree = f"size(filter(zip_with(signature, other, (x, y) -> x = y), z -> z)) >= {MATCHES}"
     fits = f"100 * n >= {percent} * m AND {percent} * n <= 100 * m"
     stars = (
-        lists.where("mark <> least").select("mark", "least").distinct().join(brief, "mark")
-        .join(brief.selectExpr("mark AS least", "n AS m", "signature AS other"), "least")
-        .where(fits).where(agree).selectExpr("mark AS a", "least AS b")
+        lists.join(middle, "pair").where("mark <> middle").select("mark", "middle").distinct().join(brief, "mark")
+        .join(brief.selectExpr("mark AS middle", "n AS m", "signature AS other"), "middle")
+        .where(fits).where(agree).selectExpr("mark AS a", "middle AS b")
     )
     stars = confirmed(_written(stars, "stars"), sets, percent)
-    members = lists.select("pair", "mark").join(_named(connected_components(stars), signed.select("mark"), "family"), "mark")
-    members = _written(members, "members")
+    families = _named(connected_components(stars), signed.select("mark"), "family")
+    members = _written(lists.select("pair", "mark", "posted").join(families, "mark"), "members")
 
     # The largest family of a list needn't meet itself; all others of the list meet it and each other, part by part.
     families = members.groupBy("pair", "family").agg(F.count("mark").alias("n"))
@@ -173,11 +218,14 @@ def mark_near_copies(
     meets = f"""IF(family = home, transform(sequence(0L, others - 1), x -> struct({at} AS i, x AS j)), concat(
         transform(sequence(0L, homes - 1), x -> struct(x AS i, {at} AS j)),
         IF(others = 1, array(), transform(sequence(0L, others - 1), x -> struct(-1 - least({at}, x) AS i, greatest({at}, x) AS j)))))"""
-    dealt = members.join(open_lists, "pair").join(brief.select("mark", "signature"), "mark").selectExpr(
-        "pair", "family", "mark", "signature", f"explode({meets}) AS place"
-    ).selectExpr("xxhash64(pair, place.i, place.j) AS part", "family", "mark", "signature")
-    near = dealt.repartition("part").sortWithinPartitions("part").mapInArrow(compare_parts, "a long, b long").distinct()
-    links = stars.unionByName(confirmed(_written(near, "near"), sets, percent))
+    waiting = _written(members.join(open_lists, "pair"), "open")
+    full_sets = brief.select("mark", "signature").join(_contents(sets, waiting.select("mark")), "mark")
+    dealt = waiting.selectExpr("*", f"explode({meets}) AS place").join(full_sets, "mark").selectExpr(
+        "xxhash64(pair, place.i, place.j) AS part", f"pair & {COORDINATES - 1} AS coordinate",
+        "family", "mark", "posted", "signature", "grams",
+    )
+    dealt = dealt.repartition("part").sortWithinPartitions("part")
+    links = stars.unionByName(dealt.mapInArrow(lambda batches: compare_parts(batches, percent), "a long, b long"))
 
     named = _named(connected_components(links), signed.select("mark", "id"), "root")
     lowest = named.groupBy("root").agg(F.min("id").alias("component_id"))
