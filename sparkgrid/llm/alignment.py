@@ -15,6 +15,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,9 @@ BLOCK, LETTERS = 4096, 8_000_000
 #: A bitmap with fewer documents is kept as their places, two bytes each.
 _SPARSE = BLOCK // 16
 _CUT = re.compile(r"(?<=\S) ")
+#: White space with a space after it, where texts aren't cut.
+_LOOSE = [c + " " for c in map(chr, range(0x3001)) if c.isspace()]
+_LOOSE_ASCII = [x for x in _LOOSE if x.isascii()]
 
 
 def byte_letters() -> dict[str, int]:
@@ -58,6 +62,8 @@ class Aligner:
         self.right = SentencePieceProcessor(model_file=piece_file)
         self.right_bytes = [self._piece_bytes(self.right.id_to_piece(i)) for i in range(self.right.get_piece_size())]
         self.space = self.right.piece_to_id("▁")
+        self.left_sizes, self.right_sizes = ([*map(len, x)] for x in (self.left_bytes, self.right_bytes))
+        self.names = [str(i) for i in range(max(len(self.left_bytes), len(self.right_bytes)))]
         self.most = most
         self.forget()
 
@@ -71,59 +77,73 @@ class Aligner:
         self.left.clear()
         self.known: dict[str, int] = {}
         self.groups: list[str] = []
-        self.sizes: list[tuple[int, int, int, bool]] = []  # tokens of both, links, whether the bytes agree
-        self.links: list[np.ndarray] = []
-
-    def align(self, a: list[int], b: list[int]) -> tuple[str, list[int]]:
-        """The groups as text, and a number for each pair of tokens that end together."""
-        if len(a) == len(b) == 1:
-            return f"{a[0]}|{b[0]}", [a[0] << 32 | b[0]]
-        groups, links, end, other, j = [], [], 0, 0, 0
-        first_i = first_j = 0
-        for i, token in enumerate(a):
-            end += len(self.left_bytes[token])
+        #: For each part: tokens of both, where its links begin and end, and whether the bytes differ.
+        self.sizes = np.zeros((0, 5), np.int64)
+        self.links = np.zeros(0, np.int64)
+
+    def align(self, a: list[int], b: list[int], links: array) -> str:
+        """The groups as text; adds a number to ``links`` for each pair of tokens that end together."""
+        names = self.names
+        if len(a) == 1 or len(b) == 1:
+            links.append(a[-1] << 32 | b[-1])
+            return f"{','.join([names[x] for x in a])}|{','.join([names[x] for x in b])}"
+        groups, left, right, end, other, j = [], [], [], 0, 0, 0
+        for token in a:
+            end += self.left_sizes[token]
+            left.append(names[token])
             while other < end:
-                other += len(self.right_bytes[b[j]])
+                last = b[j]
+                other += self.right_sizes[last]
+                right.append(names[last])
                 j += 1
             if other == end:
-                groups.append(f"{','.join(map(str, a[first_i : i + 1]))}|{','.join(map(str, b[first_j:j]))}")
-                links.append(token << 32 | b[j - 1])
-                first_i, first_j = i + 1, j
-        return ";".join(groups), links
+                groups.append(f"{','.join(left)}|{','.join(right)}")
+                links.append(token << 32 | last)
+                left, right = [], []
+        return ";".join(groups)
 
     def learn(self, parts: set[str]) -> None:
         new = list(parts - self.known.keys())
         if len(new) + len(self.known) > self.most:
             self.forget()
             new = list(parts)
+        links, sizes, start = array("q"), array("q"), len(self.links)
+        left, right, align = self.left_bytes.__getitem__, self.right_bytes.__getitem__, self.align
+        self.known.update(zip(new, range(len(self.groups), len(self.groups) + len(new)), strict=True))
         for part, b in zip(new, self.right.encode(new, num_threads=1), strict=True):
-            a, b = array("I", self.left[part]).tolist(), b or [self.space]
+            a, b, before = array("I", self.left[part]).tolist(), b or [self.space], len(links)
             whole = b" " + part.encode()
-            same = b"".join(map(self.left_bytes.__getitem__, a)) == whole == b"".join(map(self.right_bytes.__getitem__, b))
-            groups, links = self.align(a, b) if same else ("", [])
-            self.known[part] = len(self.groups)
-            self.groups.append(groups)
-            self.sizes.append((len(a), len(b), len(links), same))
-            self.links.append(np.array(links, np.int64))
+            same = b"".join(map(left, a)) == whole == b"".join(map(right, b))
+            self.groups.append(align(a, b, links) if same else "")
+            sizes.extend((len(a), len(b), start + before, start + len(links), not same))
+        self.left.clear()
+        self.sizes = np.concatenate([self.sizes, np.array(sizes, np.int64).reshape(-1, 5)])
+        self.links = np.concatenate([self.links, np.array(links, np.int64)])
 
     def read(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, str, np.ndarray]]:
         """Tokens of both, links, a digest of the groups and the linked pairs of each text."""
         cut = [self.parts(t) if t else [] for t in texts]
-        self.learn({x for parts in cut for x in parts})
-        none = np.zeros(0, np.int64)
-        for parts in cut:
-            at = [self.known[x] for x in parts]
-            sizes = [self.sizes[x] for x in at]
-            if not at or not all(x[3] for x in sizes):
-                yield 0, 0, 0, "", none
+        self.learn(set().union(*cut))
+        at = [self.known[x] for parts in cut for x in parts]
+        groups = [self.groups[x] for x in at]
+        a, b, begin, end, differ = self.sizes[at].T
+        count = end - begin
+        links = self.links[np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())]
+        bounds = np.cumsum([0, *map(len, cut)])
+        n_a, n_b, n_links, bad = (np.concatenate([[0], np.cumsum(x)])[bounds] for x in (a, b, count, differ))
+        for i, (first, last) in enumerate(pairwise(bounds.tolist())):
+            if first == last or bad[i + 1] > bad[i]:
+                yield 0, 0, 0, "", links[:0]
                 continue
-            a, b, links, _ = map(sum, zip(*sizes, strict=True))
-            digest = hashlib.sha256(";".join([self.groups[x] for x in at]).encode()).hexdigest()
-            yield a, b, links, digest, np.concatenate([self.links[x] for x in at])
+            digest = hashlib.sha256(";".join(groups[first:last]).encode()).hexdigest()
+            pairs = links[n_links[i] : n_links[i + 1]]
+            yield int(n_a[i + 1] - n_a[i]), int(n_b[i + 1] - n_b[i]), len(pairs), digest, pairs
 
     @staticmethod
     def parts(text: str) -> list[str]:
         """A text cut at spaces after other letters than white space; no token of either crosses these."""
+        if text[0] != " " and not any(x in text for x in (_LOOSE_ASCII if text.isascii() else _LOOSE)):
+            return text.split(" ")
         first, *rest = _CUT.split(" " + text)
         return [first[1:], *rest]
 
@@ -163,8 +183,8 @@ def postings(found: list[np.ndarray]) -> Iterator[tuple[int, int, np.ndarray]]:
     for plane in range(1 + int(more.max(initial=0)).bit_length()):
         rows = held[more >> plane - 1 & 1 > 0] if plane else held
         owner = rows // BLOCK
-        starts = np.flatnonzero(np.diff(owner, prepend=-1)).tolist()
-        for a, b in zip(starts, [*starts[1:], len(owner)], strict=True):
+        starts = [*np.flatnonzero(np.diff(owner, prepend=-1)).tolist(), len(owner)]
+        for a, b in pairwise(starts):
             yield int(pairs[owner[a]]), plane, rows[a:b] % BLOCK
 
 
