@@ -10,14 +10,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def exact_sum(c: Column | str, what: str = "sum") -> Column:
+def exact_sum(c: Column | str, what: str = "sum", kind: str = "decimal(20,0)") -> Column:
     """Aggregate: 64-bit sum that fails the job only if the total itself doesn't fit.
 
     Values are added as decimals, so running sums may leave 64 bits in between
-    and the order of the rows doesn't matter.
+    and the order of the rows doesn't matter.  ``kind`` must hold each value.
     """
     c = _col(c)
-    s = F.sum(c.cast("decimal(20,0)")).try_cast("bigint")
+    s = F.sum(c.cast(kind)).try_cast("bigint")
     return F.when(
         s.isNull() & (F.count(c) > 0), F.raise_error(F.lit(f"64-bit overflow in {what}"))
     ).otherwise(s)

@@ -197,18 +197,3 @@ def uniform(seed: int, *cols) -> "F.Column":
     """A deterministic uniform number in [0, 1) from a hash of ``cols`` and ``seed``."""
     h = F.xxhash64(F.lit(seed), *cols)
     return (F.pmod(h, F.lit(1 << 53)).cast("double")) / F.lit(float(1 << 53))
-
-
-def walk_step(walkers: DataFrame, node_table: DataFrame, entries_idx: DataFrame, step: int, seed: int) -> DataFrame:
-    """Move every walker one step: along a uniformly chosen entry of its node's
-    merged list (repeated entries weigh more), or stay on a node without links."""
-    at = walkers.join(node_table.select("node", "links"), "node")
-    pick = at.withColumn(
-        "idx", F.floor(uniform(seed, F.col("walker"), F.lit(step)) * F.col("links")).cast("long")
-    )
-    moving = pick.where(F.col("links") > 0)
-    staying = pick.where(F.col("links") == 0).select("walker", "node")
-    moved = moving.join(entries_idx, (moving["node"] == entries_idx["src"]) & (moving["idx"] == entries_idx["idx"])).select(
-        "walker", F.col("dst").alias("node")
-    )
-    return moved.unionByName(staying)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkgrid.functions.numeric import exact_product, exact_sum, stable_sum, thousandths
+from sparkgrid.session import written
 
 OPERANDS = ("a", "b")
 #: About the most pairs of one inner index that a task of a product makes.
@@ -99,15 +100,52 @@ def pair_terms(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 def multiply(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Sparse product: one cell per (i, j) with at least one pairing, even if its sum is 0."""
+    """Sparse product: one cell per (i, j) with at least one pairing, even if its sum is 0.
+
+    Single terms may pass 64 bits; only a cell's total has to fit.
+    """
+    wide = F.col("av").cast("decimal(19,0)") * F.col("bv").cast("decimal(19,0)")
+    term = F.coalesce(F.try_multiply("av", "bv").cast("decimal(38,0)"), wide)
     return (
         paired(a, b)
-        .select("i", "j", exact_product("av", "bv", "matrix term").alias("term"))
+        .select("i", "j", term.alias("term"))
         .groupBy("i", "j")
-        .agg(exact_sum("term", "matrix product").alias("v"))
+        .agg(exact_sum("term", "matrix product", "decimal(38,0)").alias("v"))
     )
 
 
+def wide_cells(cells: DataFrame, tag: str) -> DataFrame:
+    """Cells (i, j, v) of one matrix by its trimmed tag; copies of a cell add up, beyond 64 bits too."""
+    own = cells.where((F.trim("tag") == tag) & F.col("i").isNotNull() & F.col("j").isNotNull() & F.col("v").isNotNull())
+    return own.groupBy("i", "j").agg(F.sum(F.col("v").cast("decimal(28,0)")).cast("decimal(38,0)").alias("v"))
+
+
+def _terms(a: DataFrame, b: DataFrame) -> int:
+    """How many terms the product of two matrices has."""
+    left = a.groupBy(F.col("j").alias("k")).agg(F.count(F.lit(1)).cast("decimal(19,0)").alias("n"))
+    right = b.groupBy(F.col("i").alias("k")).agg(F.count(F.lit(1)).cast("decimal(19,0)").alias("m"))
+    return int(left.join(right, "k").agg(F.sum(F.col("n") * F.col("m"))).first()[0] or 0)
+
+
+def multiply_chain(matrices: list[DataFrame]) -> DataFrame:
+    """Exact product of two or more matrices (i, j, v) with values of up to 38 digits.
+
+    The two neighbours with the fewest terms are multiplied first, then the counts are taken anew,
+    so a large product in the middle is put off for as long as it can be.  The job fails if a term or total
+    has more than 38 digits.
+    """
+    too_long = F.raise_error(F.lit("a matrix product has more than 38 digits"))
+    chain = [written(m, "factor") for m in matrices]
+    while len(chain) > 1:
+        at = min(range(len(chain) - 1), key=lambda k: _terms(chain[k], chain[k + 1])) if len(chain) > 2 else 0
+        a = chain[at].select("i", F.col("j").alias("k"), F.col("v").alias("av"))
+        b = chain[at + 1].select(F.col("i").alias("k"), "j", F.col("v").alias("bv"))
+        terms = paired(a, b).select("i", "j", F.coalesce(F.try_multiply("av", "bv"), too_long).alias("term"))
+        total = terms.groupBy("i", "j").agg(F.coalesce(F.try_sum("term"), too_long).cast("decimal(38,0)").alias("v"))
+        chain[at : at + 2] = [written(total, "factor") if len(chain) > 2 else total]
+    return chain[0]
+
+
 def dense_grid(row_ids: DataFrame, col_ids: DataFrame, n_rows: int, n_cols: int, chunk: int = 1 << 20) -> DataFrame:
     """Cells (i, j) with i in ``row_ids`` and 0 <= j < n_cols, or 0 <= i < n_rows and
     j in ``col_ids``, each once.

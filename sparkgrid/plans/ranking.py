@@ -22,6 +22,7 @@ from sparkgrid.functions.numeric import stable_sum
 from sparkgrid.operators import graph, matrix
 from sparkgrid.operators.rounds import RoundStore
 from sparkgrid.operators.slots import top_k
+from sparkgrid.operators.walks import surf
 from sparkgrid.session import scratch_path
 from sparkgrid.sources import sinks
 from sparkgrid.sources.tables import read_table
@@ -445,43 +446,31 @@ def run_random_walks(
     link_lists: DataFrame,
     output_path: str,
     walkers_per_node: int = 16,
-    steps: int = 10,
+    steps: int = 64,
     seed: int = 42,
 ) -> DataFrame:
     """Estimate the undamped ranks after ``steps`` rounds from sampled walks.
 
-    Every declared node starts ``walkers_per_node`` walkers; each step a walker
-    follows a uniformly drawn entry of its node's list or, on a node without
-    links, stays.  The expected number of walkers on a node after t steps is
-    ``walkers_per_node`` times its rank after t rounds, so ``visits / walkers``
-    estimates the rank.  Draws come from hashes of (walker, step, seed), so a
-    rerun or a retried task draws the same walk.  Walker positions are written
-    each step to cut lineage.
+    Every declared node starts ``walkers_per_node`` walkers.  The expected number of walkers on a
+    node after t steps is ``walkers_per_node`` times its rank after t rounds, so
+    ``visits / walkers_per_node`` estimates the rank.  The last places are written under ``output_path``.
     """
-    lines = graph.clean_lines(link_lists)
-    n_parts = _partitions(spark)
-    node_table = _persist(graph.nodes(lines), "node", n_parts)
-    entries_idx = _persist(graph.indexed_entries(lines), "src", n_parts)
+    lines = graph.clean_lines(link_lists).withColumn("neighbors", F.filter("neighbors", lambda x: x.isNotNull()))
+    node_table = graph.nodes(lines)
     starts = node_table.where(F.col("declared")).select(
         "node", F.explode(F.sequence(F.lit(0), F.lit(walkers_per_node - 1))).alias("k")
     )
-    walkers = starts.select(F.xxhash64("node", "k").alias("walker"), "node")
-    store = RoundStore(spark, output_path)
-    run = RoundStore.new_run_id()
-    try:
-        for step in range(1, steps + 1):
-            moved = graph.walk_step(walkers, node_table, entries_idx, step, seed)
-            walkers, _ = store.write_round(run, step, moved, {"walkers": F.count(F.lit(1))})
-        counts = walkers.groupBy("node").agg(F.count(F.lit(1)).alias("visits"))
-        return node_table.select("node").join(counts, "node", "left").select(
-            "node",
-            F.coalesce("visits", F.lit(0)).cast("long").alias("visits"),
-            (F.coalesce("visits", F.lit(0)) / F.lit(float(walkers_per_node))).alias("estimate"),
-        )
-    finally:
-        entries_idx.unpersist()
+    ends, _ = surf(lines, starts.select(F.struct("node", "k").alias("surfer"), "node"), steps, seed)
+    walkers, _ = RoundStore(spark, output_path).write_round(
+        RoundStore.new_run_id(), steps, ends, {"walkers": F.count(F.lit(1))}
+    )
+    counts = walkers.groupBy("node").agg(F.count(F.lit(1)).alias("visits"))
+    visits = F.coalesce("visits", F.lit(0)).cast("long")
+    return node_table.select("node").join(counts, "node", "left").select(
+        "node", visits.alias("visits"), (visits / F.lit(float(walkers_per_node))).alias("estimate")
+    )
 
 
-def approx_pagerank_random_walks(spark: SparkSession, tables_dir: str, steps: int = 10) -> DataFrame:
-    """Random-walk estimate of the undamped PageRank after ``steps`` rounds."""
+def approx_pagerank_random_walks(spark: SparkSession, tables_dir: str, steps: int = 64) -> DataFrame:
+    """Random-walk estimate of undamped PageRank, from walks longer than its rounds usually last."""
     return run_random_walks(spark, _links(spark, tables_dir), scratch_path(spark, "walks"), steps=steps)
