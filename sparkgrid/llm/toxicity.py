@@ -125,10 +125,10 @@ def clause_scores(text: str, lexicon: Lexicon) -> list[float]:
         if i < done or symbol not in ("insult", "harm"):
             continue
         start = i  # only clauses with an insult or a threat are read as a whole
-        while start > done and i - start < 60 and not _CLAUSE_END.search(words[start - 1]):
+        while start > done and not _CLAUSE_END.search(words[start - 1]):
             start -= 1
         done = i + 1
-        while done < len(words) and done - i < 60 and not _CLAUSE_END.search(words[done - 1]):
+        while done < len(words) and not _CLAUSE_END.search(words[done - 1]):
             done += 1
         clause = found[start:done]
         for kind, (_, weight) in zip(GRAMMAR.run(s for s, _ in clause), clause, strict=True):

@@ -195,6 +195,15 @@ def test_language_model_knows_phrases_of_ordinary_words(spark):
     assert scored[100].score > scored[101].score + 2
 
 
+def test_a_long_clause_is_read_to_its_end():
+    # Made up: words between two insults, of which each is denied.
+    lexicon, one = toxicity.Lexicon(), toxicity.clause_scores("he is not stupid", toxicity.Lexicon())
+    for between in (0, 40, 58, 60, 200):
+        words = ["fine"] * between
+        found = toxicity.clause_scores(" ".join(["not", "stupid", *words, "not", "stupid"]), lexicon)
+        assert found[:5] == one[:5] == [0.0, 0.0, 0.0, toxicity.KNOWN_WEIGHT, 0.0]
+
+
 def test_toxic_clauses(spark):
     plain = toxicity.Lexicon()
     model = toxicity.ToxicityModel(plain, toxicity.PRIOR)
