@@ -14,23 +14,30 @@ from sparkgrid.sources.tables import read_table
 THRESHOLD = 0.3
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with their columns renamed to c0, c1 and so on, and the text once more as ``text``.
+
+    A stage can then add columns of its own, whatever names the documents bring along.
+    """
+    return docs.toDF(*(f"c{k}" for k in range(len(docs.columns)))).withColumn("text", F.col(f"c{docs.columns.index('text')}"))
+
+
+def _named(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows with the columns of ``docs`` again."""
+    return rows.select(*(f"c{k}" for k in range(len(docs.columns)))).toDF(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that the toxicity model doesn't reject."""
     model = toxicity.fit_documents(docs, read_table(spark, tables_dir, "labels"), toxicity.in_training())
-    scored = toxicity.score_texts(docs.withColumn("kept_text", F.col("text")), model)
-    return _documents(scored.where(F.col("score") < THRESHOLD), docs)
+    return _named(toxicity.score_texts(_numbered(docs), model).where(F.col("score") < THRESHOLD), docs)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that the quality model takes for good ones."""
     labels = read_table(spark, tables_dir, "labels")
     model = quality.fit_documents(docs, labels, "quality", quality.in_training())
-    scored = quality.score_texts(docs.withColumn("kept_text", F.col("text")), model)
-    return _documents(scored.where(F.col("score") >= THRESHOLD), docs)
-
-
-def _documents(scored: DataFrame, docs: DataFrame) -> DataFrame:
-    return scored.withColumnRenamed("kept_text", "text").select(docs.columns)
+    return _named(quality.score_texts(_numbered(docs), model).where(F.col("score") >= THRESHOLD), docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,11 +47,12 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     since another reading of the documents can number them otherwise.
     """
     path = scratch_path(spark, "places")
-    docs.withColumn("row_place", F.monotonically_increasing_id()).write.parquet(path)
+    _numbered(docs).drop("text").withColumn("place", F.monotonically_increasing_id()).write.parquet(path)
     rows = spark.read.parquet(path)
-    groups = ngram_join.find_components(rows, size=5, percent=80, key="row_place")
-    first = groups.where("row_place = component_id").select("row_place")
-    return rows.join(first, "row_place", "left_semi").select(docs.columns)
+    text = f"c{docs.columns.index('text')}"
+    groups = ngram_join.find_components(rows, size=5, percent=80, key="place", text=text)
+    first = groups.where("place = component_id").select("place")
+    return _named(rows.join(first, "place", "left_semi"), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
