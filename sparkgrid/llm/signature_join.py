@@ -129,14 +129,22 @@ def compare_parts(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[p
         yield compared(held)
 
 
-def _contents(sets: DataFrame, marks: DataFrame) -> DataFrame:
-    """The set of each of these marks, once."""
-    return _written(sets.select("mark", "grams").join(marks.distinct(), "mark", "left_semi").dropDuplicates(["mark"]), "contents")
+def _contents(texts: DataFrame, signed: DataFrame, marks: DataFrame, size: int) -> DataFrame:
+    """The set of each of these marks, once, read anew from a text that has it."""
+    wanted = _written(signed.select("mark", "id").join(marks.distinct(), "mark", "left_semi"), "wanted")
+    chosen = texts.join(wanted.select("id").distinct(), "id", "left_semi")
+    chosen = chosen.unionByName(texts.where("id IS NULL")).select("text")  # a set may be held by rows without a key alone
+
+    def read(part: Texts) -> list[pa.Array | np.ndarray]:
+        grams, bounds = gram_sets(part, size)
+        return [set_marks(grams, bounds), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(grams.view(np.int64)))]
+
+    found = map_texts(chosen, "mark long, grams array<long>", read)
+    return _written(found.join(wanted.select("mark"), "mark", "left_semi").dropDuplicates(["mark"]), "contents")
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of marks whose full sets have ``percent`` of their union in common."""
-    contents = _contents(sets, pairs.select(F.explode(F.array("a", "b")).alias("mark")))
+def confirmed(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of marks whose full sets, given as (mark, grams), have ``percent`` of their union in common."""
     sides = pairs.join(contents.select(F.col("mark").alias("a"), F.col("grams").alias("x")), "a").join(
         contents.select(F.col("mark").alias("b"), F.col("grams").alias("y")), "b"
     )
@@ -178,11 +186,10 @@ def mark_near_copies(
             np.diff(bounds),
             set_marks(grams, bounds),
             pa.ListArray.from_arrays(pa.array(every), pa.array(signed.ravel())),
-            pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(grams.view(np.int64))),
         ]
 
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    sets = _written(map_texts(texts, "n long, mark long, signature array<int>, grams array<long>", describe), "sets")
+    sets = _written(map_texts(texts, "n long, mark long, signature array<int>", describe), "sets")
     full = sets.where("n > 0")
     signed = full.groupBy("mark").agg(F.min("id").alias("id"), F.min("n").alias("n"), F.first("signature").alias("signature"))
     signed = _written(signed, "signed")
@@ -205,7 +212,9 @@ def mark_near_copies(
         .join(brief.selectExpr("mark AS middle", "n AS m", "signature AS other"), "middle")
         .where(fits).where(agree).selectExpr("mark AS a", "middle AS b")
     )
-    stars = confirmed(_written(stars, "stars"), sets, percent)
+    stars = _written(stars, "stars")
+    ends = stars.select(F.explode(F.array("a", "b")).alias("mark"))
+    stars = confirmed(stars, _contents(texts, signed, ends, size), percent)
     families = _named(connected_components(stars), signed.select("mark"), "family")
     members = _written(lists.select("pair", "mark", "posted").join(families, "mark"), "members")
 
@@ -219,7 +228,7 @@ def mark_near_copies(
         transform(sequence(0L, homes - 1), x -> struct(x AS i, {at} AS j)),
         IF(others = 1, array(), transform(sequence(0L, others - 1), x -> struct(-1 - least({at}, x) AS i, greatest({at}, x) AS j)))))"""
     waiting = _written(members.join(open_lists, "pair"), "open")
-    full_sets = brief.select("mark", "signature").join(_contents(sets, waiting.select("mark")), "mark")
+    full_sets = brief.select("mark", "signature").join(_contents(texts, signed, waiting.select("mark"), size), "mark")
     dealt = waiting.selectExpr("*", f"explode({meets}) AS place").join(full_sets, "mark").selectExpr(
         "xxhash64(pair, place.i, place.j) AS part", f"pair & {COORDINATES - 1} AS coordinate",
         "family", "mark", "posted", "signature", "grams",
