@@ -29,20 +29,19 @@ from sparkgrid.operators.components import connected_components
 from sparkgrid.session import scratch_path
 from sparkgrid.sources.tables import read_table
 
-COORDINATES, MATCHES = 64, 33
+COORDINATES, MATCHES = 48, 22
 #: Members of a list that meet as many others in one part.
 CHUNK = 1000
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def signatures(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The least hashes of each set, 32 bits each; an empty set has zeros."""
-    out = np.zeros((len(bounds) - 1, COORDINATES), np.uint32)
+    """The least hashes of each set, 64 bits each; an empty set has zeros."""
+    out = np.zeros((len(bounds) - 1, COORDINATES), np.uint64)
     full = np.flatnonzero(np.diff(bounds))
     if len(full):
         for k, factor in enumerate(_FACTORS):
-            spread = (grams * factor >> np.uint64(32)).astype(np.uint32)
-            out[full, k] = np.minimum.reduceat(spread, bounds[full])
+            out[full, k] = np.minimum.reduceat(grams * factor, bounds[full])
     return out
 
 
@@ -180,7 +179,7 @@ def mark_near_copies(
 
     def describe(part: Texts) -> list[pa.Array | np.ndarray]:
         grams, bounds = gram_sets(part, size)
-        signed = signatures(grams, bounds).view(np.int32)
+        signed = signatures(grams, bounds).view(np.int64)
         every = np.arange(len(part) + 1, dtype=np.int32) * COORDINATES
         return [
             np.diff(bounds),
@@ -189,29 +188,30 @@ def mark_near_copies(
         ]
 
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    sets = _written(map_texts(texts, "n long, mark long, signature array<int>", describe), "sets")
+    sets = _written(map_texts(texts, "n long, mark long, signature array<long>", describe), "sets")
     full = sets.where("n > 0")
     signed = full.groupBy("mark").agg(F.min("id").alias("id"), F.min("n").alias("n"), F.first("signature").alias("signature"))
     signed = _written(signed, "signed")
 
     posts = signed.select("mark", F.posexplode("signature").alias("k", "value"))
-    posts = posts.selectExpr("mark", f"CAST(value AS long) * {COORDINATES} + k AS pair")
+    posts = posts.selectExpr("mark", "value & -64L | k AS pair")
     held = posts.groupBy("pair").agg(F.count("mark").alias("held"))
     rarest = F.slice(F.array_sort(F.collect_list(F.struct("held", "pair"))), 1, COORDINATES - MATCHES + 1)
     ranked = posts.join(held, "pair").groupBy("mark").agg(rarest.alias("posts"), F.sum("held").alias("central"))
-    bits = f"aggregate(posts, 0L, (m, x) -> m | shiftleft(1L, CAST(x.pair & {COORDINATES - 1} AS int))) AS posted"
+    bits = f"aggregate(posts, 0L, (m, x) -> m | shiftleft(1L, CAST(x.pair & 63 AS int))) AS posted"
     lists = _written(ranked.selectExpr("mark", "central", bits, "inline(posts)").where("held > 1").drop("held"), "lists")
 
     # The member with the most common values lies in the middle of a family, so most others link to it.
     middle = lists.groupBy("pair").agg(F.max_by("mark", F.struct("central", "mark")).alias("middle"))
     brief = signed.select("mark", "n", "signature")
-    agree = f"size(filter(zip_with(signature, other, (x, y) -> x = y), z -> z)) >= {MATCHES}"
+    agree = "size(filter(zip_with(signature, other, (x, y) -> x = y), z -> z)) AS agree"
     fits = f"100 * n >= {percent} * m AND {percent} * n <= 100 * m"
     stars = (
         lists.join(middle, "pair").where("mark <> middle").select("mark", "middle").distinct().join(brief, "mark")
         .join(brief.selectExpr("mark AS middle", "n AS m", "signature AS other"), "middle")
-        .where(fits).where(agree).selectExpr("mark AS a", "middle AS b")
+        .where(fits).selectExpr("mark", "middle", agree).where(F.col("agree") >= MATCHES)
     )
+    stars = stars.groupBy(F.col("mark").alias("a")).agg(F.max_by("middle", F.struct("agree", "middle")).alias("b"))
     stars = _written(stars, "stars")
     ends = stars.select(F.explode(F.array("a", "b")).alias("mark"))
     stars = confirmed(stars, _contents(texts, signed, ends, size), percent)
@@ -230,7 +230,7 @@ def mark_near_copies(
     waiting = _written(members.join(open_lists, "pair"), "open")
     full_sets = brief.select("mark", "signature").join(_contents(texts, signed, waiting.select("mark"), size), "mark")
     dealt = waiting.selectExpr("*", f"explode({meets}) AS place").join(full_sets, "mark").selectExpr(
-        "xxhash64(pair, place.i, place.j) AS part", f"pair & {COORDINATES - 1} AS coordinate",
+        "xxhash64(pair, place.i, place.j) AS part", "pair & 63 AS coordinate",
         "family", "mark", "posted", "signature", "grams",
     )
     dealt = dealt.repartition("part").sortWithinPartitions("part")
