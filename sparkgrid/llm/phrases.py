@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ from sparkgrid.sources.tables import read_table
 FILTER_BITS, MARKS = 26, 2
 #: Bytes of text that a task counts before it hands the counts on.
 TEXT_BYTES = 16 << 20
+_ROW = 1 << 13  # words of the filter that come to the driver in one row
 _SPACE, _BREAK = np.zeros(256, bool), np.zeros(256, bool)
 _BREAK[list(b".,;:!?\n\x0b\x0c\r")] = True
 _SPACE[[9, 32]] = True
@@ -113,9 +115,16 @@ def frequent_filter(texts: DataFrame, least: int) -> np.ndarray:
     at = [f"shiftrightunsigned(key, {k * (64 - FILTER_BITS)}) & {(1 << FILTER_BITS) - 1}" for k in range(MARKS)]
     marked = counted.where(F.col("n") >= least).selectExpr(f"explode(array({', '.join(at)})) AS at")
     words = marked.groupBy(F.expr("shiftright(at, 6)").alias("word")).agg(F.expr("bit_or(shiftleft(1L, CAST(at & 63 AS int)))").alias("bits"))
-    found, table = words.toPandas(), np.zeros(1 << FILTER_BITS - 6, np.int64)
-    table[found["word"]] = found["bits"]
-    return table.view(np.uint64)
+
+    def joined(part: pd.DataFrame) -> pd.DataFrame:
+        row = np.zeros(_ROW, np.int64)
+        row[part["word"] % _ROW] = part["bits"]
+        return pd.DataFrame({"row": part["word"].iloc[:1] // _ROW, "bits": [row.tobytes()]})
+
+    table = np.zeros((1 << FILTER_BITS - 6) // _ROW * _ROW, np.uint64).reshape(-1, _ROW)
+    for row, bits in words.groupBy(F.expr(f"word div {_ROW}")).applyInPandas(joined, "row long, bits binary").collect():
+        table[row] = np.frombuffer(bits, np.uint64)
+    return table.ravel()
 
 
 def _marked(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
