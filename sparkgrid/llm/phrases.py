@@ -99,10 +99,16 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[Pieces]:
         yield Pieces(rows.column(0).chunk(0), rows.column(1).chunk(0))
 
 
+def _in_parts(names: list[str], columns: list[pa.Array], rows: int = 20_000) -> Iterator[pa.RecordBatch]:
+    """The columns as short batches, since Spark holds each of them whole."""
+    whole = pa.RecordBatch.from_arrays(columns, names)
+    yield from (whole.slice(at, rows) for at in range(0, len(whole), rows))
+
+
 def _count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in _read(batches):
         keys, n = np.unique(np.concatenate([part.runs(1)[1], part.runs(2)[1]]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+        yield from _in_parts(["key", "n"], [pa.array(keys.view(np.int64)), pa.array(n)])
 
 
 def frequent_filter(texts: DataFrame, least: int) -> np.ndarray:
@@ -161,7 +167,7 @@ def phrase_counts(texts: DataFrame, longest: int, least: int) -> DataFrame:
                 first = first[good][at]
                 lang = part.lang.dictionary.cast(pa.string()).take(pa.array(part.code[first]))
                 sizes = pa.array(np.full(len(first), size, np.int32))
-                yield pa.RecordBatch.from_arrays([lang, sizes, part.text(first, size), pa.array(n)], names)
+                yield from _in_parts(names, [lang, sizes, part.text(first, size), pa.array(n)])
 
     found = texts.mapInArrow(count, "lang string, size int, phrase string, n long")
     total = found.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
