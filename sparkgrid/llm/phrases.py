@@ -28,7 +28,7 @@ from sparkgrid.sources.tables import read_table
 #: Bits of the filter, as a power of two, and how many of them each frequent word or pair sets.
 FILTER_BITS, MARKS = 26, 2
 #: Bytes of text that a task counts before it hands the counts on.
-TEXT_BYTES = 6 << 20
+TEXT_BYTES = 2 << 20
 _ROW = 1 << 13  # words of the filter that come to the driver in one row
 _SPACE, _BREAK = np.zeros(256, bool), np.zeros(256, bool)
 _BREAK[list(b".,;:!?\n\x0b\x0c\r")] = True
