@@ -23,6 +23,15 @@ def exact_sum(c: Column | str, what: str = "sum", kind: str = "decimal(20,0)") -
     ).otherwise(s)
 
 
+def exact_long(total: Column | str, what: str = "total") -> Column:
+    """A decimal total as BIGINT; fails the job if it doesn't fit."""
+    total = _col(total)
+    found = total.try_cast("bigint")
+    return F.when(
+        found.isNull() & total.isNotNull(), F.raise_error(F.lit(f"64-bit overflow in {what}"))
+    ).otherwise(found)
+
+
 def exact_product(a: Column | str, b: Column | str, what: str = "product") -> Column:
     """64-bit product that fails instead of wrapping; null when an operand is null."""
     a, b = _col(a), _col(b)

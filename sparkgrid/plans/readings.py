@@ -10,10 +10,10 @@ whole raw rows are de-duplicated before validation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkgrid.functions.numeric import exact_sum
+from sparkgrid.functions.numeric import exact_long, exact_sum
 from sparkgrid.functions.text import full_match, integer_text, strict_timestamp
 from sparkgrid.functions.time import add_hours, hour_start, micros_between
 from sparkgrid.operators import readings, timeline
@@ -75,6 +75,46 @@ def sensor_readings_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_versions(_valid(spark, tables_dir))
 
 
+# --- totals as they were known ------------------------------------------------
+
+DAILY_TOTAL_REVISIONS_SQL = f"""
+WITH v AS (SELECT *, CAST(ts AS DATE) AS day, CAST(received_at AS DATE) AS arrived FROM ({_VALID_TRAFFIC})),
+k AS (SELECT DISTINCT day, arrived AS known_on FROM v),
+best AS (
+  SELECT k.day, known_on, report_id, ts, arg_max(c, (received_at, c)) AS c
+  FROM k JOIN v ON v.day = k.day AND arrived <= known_on GROUP BY ALL
+)
+SELECT day, known_on, COUNT(*) AS readings, CAST(SUM(c) AS BIGINT) AS total FROM best GROUP BY ALL
+"""
+
+
+def total_revisions(valid: DataFrame) -> DataFrame:
+    """(day, known_on, readings, total): each day's total as it was known after each day of arrivals.
+
+    A reading's latest version of an arrival day adds what it differs from the version before,
+    so every version is read once, and running sums hold one row for each day and arrival day.
+    """
+    arrived = valid.groupBy("report_id", "ts", F.to_date("received_at").alias("known_on")).agg(
+        F.max(F.struct("received_at", "vehicle_count")).alias("best")
+    )
+    count = F.col("best.vehicle_count").cast("decimal(20,0)")
+    before = F.lag(count).over(Window.partitionBy("report_id", "ts").orderBy("known_on"))
+    changes = arrived.select(
+        F.to_date("ts").alias("day"), "known_on", before.isNull().cast("long").alias("fresh"),
+        (count - F.coalesce(before, F.lit(0))).alias("change"),
+    )
+    so_far = Window.partitionBy("day").orderBy("known_on")
+    return changes.groupBy("day", "known_on").agg(F.sum("fresh").alias("fresh"), F.sum("change").alias("change")).select(
+        "day", "known_on", F.sum("fresh").over(so_far).alias("readings"),
+        exact_long(F.sum("change").over(so_far), "a day's total").alias("total"),
+    )
+
+
+def daily_total_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each day's city-wide vehicle total changed as late and corrected readings arrived."""
+    return total_revisions(_valid(spark, tables_dir))
+
+
 # --- per-file quality -------------------------------------------------------
 
 SENSOR_DATA_QUALITY_REPORT_SQL = f"""
