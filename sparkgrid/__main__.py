@@ -5,7 +5,10 @@ Jobs:
   polluted-source    pollution rows -> source with the highest slot total
   daily-average      sensor rows -> file_name,average lines (--feed traffic|pollution,
                      --days to divide by another number than the month's days)
-  range-extract      sensor rows -> per-file CSV folders, quarantine and manifest
+  range-extract      sensor rows -> per-file CSV folders, quarantine and manifest (--from, --to,
+                     else the whole of --month)
+  traffic-study      traffic rows -> the extract of a date range and a ranking of its sensors
+                     by their totals at --hour (--from, --to, else the whole of --month)
   monthly-average    sensor rows -> file_name,month,hour,average lines for --month, all hours
   rebuild-files      traffic rows -> a CSV folder per sensor in time order, and lines moved
   ingest             sensor rows -> typed readings and quarantine
@@ -17,15 +20,17 @@ Jobs:
   power-iteration    cells and start vector -> round snapshots (input "cells,vector")
 
 Several inputs are given with commas between them.  Inputs are parquet tables
-unless ``--format csv`` (sensor files) or ``--format text`` (cell lines and
+unless ``--format csv``, ``quoted-csv`` or ``titled-csv`` (sensor files by position, with quoted
+fields, or by the names in their first lines) or ``--format text`` (cell lines and
 adjacency lists) says otherwise; matrix-multiply and coo-ingest read text by default.
 """
 
 from __future__ import annotations
 
 import argparse
+from calendar import monthrange
 
-from sparkgrid.plans import files, graphs, matrices, ranking, sensors, series
+from sparkgrid.plans import files, graphs, matrices, ranking, sensors, series, study
 from sparkgrid.session import build_session
 from sparkgrid.sources.tables import POLLUTION, TRAFFIC
 
@@ -35,9 +40,11 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("job")
     p.add_argument("input")
     p.add_argument("output")
-    p.add_argument("--format", default=None, choices=["parquet", "csv", "text"])
+    p.add_argument("--format", default=None, choices=["parquet", "csv", "quoted-csv", "titled-csv", "text"])
     p.add_argument("--month", default=sensors.MONTH)
     p.add_argument("--hour", type=int, default=sensors.HOUR)
+    p.add_argument("--from", dest="lo", default=None, help="first time, as 2014-08-01 00:00:00")
+    p.add_argument("--to", dest="hi", default=None, help="last time, included")
     p.add_argument("--days", type=int, default=None)
     p.add_argument("--feed", default="traffic", choices=["traffic", "pollution"])
     p.add_argument("--dense", action="store_true")
@@ -46,6 +53,12 @@ def parser() -> argparse.ArgumentParser:
     return p
 
 
+def date_range(a: argparse.Namespace) -> tuple[str, str]:
+    """First and last time to keep: the given ones, else those of the month."""
+    last = monthrange(*map(int, a.month.split("-")))[1]
+    return a.lo or f"{a.month}-01 00:00:00", a.hi or f"{a.month}-{last} 23:59:59"
+
+
 def run(spark, a: argparse.Namespace) -> str:
     """Run one job on an existing session; returns a one-line summary."""
     feed = TRAFFIC if a.feed == "traffic" else POLLUTION
@@ -58,7 +71,9 @@ def run(spark, a: argparse.Namespace) -> str:
     elif a.job == "daily-average":
         sensors.run_daily_average_job(spark, inputs, a.output, feed, fmt, a.month, a.hour, a.days)
     elif a.job == "range-extract":
-        sensors.run_range_extract_job(spark, inputs, a.output, feed, input_format=fmt)
+        sensors.run_range_extract_job(spark, inputs, a.output, feed, *date_range(a), fmt)
+    elif a.job == "traffic-study":
+        study.run_traffic_study_job(spark, inputs, a.output, *date_range(a), a.hour, fmt)
     elif a.job == "monthly-average":
         series.run_monthly_averages_job(spark, inputs, a.output, feed, fmt, tuple(a.month.split(",")))
     elif a.job == "rebuild-files":

@@ -25,7 +25,7 @@ from sparkgrid.plans.sql_snippets import (
 )
 from sparkgrid.sources import sinks
 from sparkgrid.sources.tables import POLLUTION, SCHEMAS, TRAFFIC, Feed, read_table
-from sparkgrid.sources.text import read_positional_csv
+from sparkgrid.sources.text import file_headers, read_header_csv, read_positional_csv
 
 MONTH = "2014-08"
 HOUR = 8
@@ -41,12 +41,22 @@ def _pollution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_raw(spark: SparkSession, path: str | list[str], feed: Feed, input_format: str = "parquet") -> DataFrame:
-    """Raw feed rows from a parquet table or from the sensor CSV files themselves."""
+    """Raw feed rows from a parquet table or from the sensor CSV files themselves.
+
+    ``csv`` files are split at every comma and ``quoted-csv`` files outside quotes, both by
+    position.  ``titled-csv`` files name their columns in their first line, in any order; each
+    file's header comes back as one row of titles in the feed's own order.
+    """
     if input_format == "parquet":
         return spark.read.schema(read_schema(feed)).parquet(*([path] if isinstance(path, str) else path))
-    if input_format == "csv":
-        df = read_positional_csv(spark, path, list(feed.fields))
-        return df.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
+    never = F.lit(None).cast("timestamp_ntz").alias("received_at")
+    if input_format in ("csv", "quoted-csv"):
+        return read_positional_csv(spark, path, list(feed.fields), input_format == "quoted-csv").select("*", never)
+    if input_format == "titled-csv":
+        titles = [feed.header_time if f == "ts_text" else f for f in feed.fields]
+        rows = read_header_csv(spark, path, titles).toDF(*feed.fields, "file_name")
+        headers = file_headers(spark, path).select(*(F.lit(t).alias(f) for t, f in zip(titles, feed.fields)), "file_name")
+        return rows.unionByName(headers).select("*", never)
     raise ValueError(f"unknown input format {input_format!r}")
 
 
@@ -378,7 +388,11 @@ def run_range_extract_job(
     including files with none kept.
     """
     sinks.refuse_existing(spark, output_path)
-    raw = load_raw(spark, input_path, feed, input_format)
+    write_range_extract(load_raw(spark, input_path, feed, input_format), output_path, feed, lo, hi)
+
+
+def write_range_extract(raw: DataFrame, output_path: str, feed: Feed, lo: str, hi: str) -> None:
+    """Write the extract, quarantine and manifest of :func:`run_range_extract_job` for raw rows."""
     kept, rejected = slots.range_extract(raw, feed, lo, hi)
     is_header = readings.is_header(feed)
     headers = raw.where(is_header).select(*feed.fields, "file_name").distinct()

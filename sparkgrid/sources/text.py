@@ -3,9 +3,6 @@ and rank states.  Each reader is a plain DataFrame scan plus column expressions.
 
 from __future__ import annotations
 
-import csv
-from collections import defaultdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,9 +15,12 @@ def _paths(paths: str | list[str]) -> list[str]:
 
 
 def read_positional_csv(
-    spark: SparkSession, paths: str | list[str], fields: list[str]
+    spark: SparkSession, paths: str | list[str], fields: list[str], quoted: bool = False
 ) -> DataFrame:
-    """Comma-split lines addressed by position, every field text, no quoting.
+    """Comma-split lines addressed by position, every field text.
+
+    Quotes are ordinary characters unless ``quoted``: then a quoted field may hold commas,
+    and quotes inside it are doubled.
 
     Header lines are not skipped: they are ordinary rows whose time field holds
     the column title, so time filters reject them.  ``file_name`` is the name of
@@ -30,7 +30,8 @@ def read_positional_csv(
     df = (
         spark.read.schema(schema)
         .option("header", False)
-        .option("quote", "")
+        .option("quote", '"' if quoted else "")
+        .option("escape", '"' if quoted else "\\")
         .option("mode", "PERMISSIVE")
         .csv(_paths(paths))
     )
@@ -66,52 +67,40 @@ def read_header_csv(
 ) -> DataFrame:
     """Read CSV files whose first line names their columns, resolving names per file.
 
-    Files are grouped by header line and each group is read with its own
-    schema, so files whose columns come in another order still line up by
-    name.  ``columns`` picks and orders the columns to return (all text; an
-    empty field is an empty string); a file without one of them gives nulls
-    there.  ``file_name`` is added.  ``multiline`` allows quoted fields that
-    span lines, at the cost of reading each file in one task.
-    Only the list of distinct headers and their file paths reaches the driver.
+    Fields are read by position and each file's header line is joined to its rows, so files
+    with columns in another order still line up by name, and neither paths nor headers pass
+    through the driver.  Quotes inside quoted fields are doubled.  ``columns`` picks and orders
+    the columns to return, by default every column that some file has (all text; an empty field
+    is an empty string); a file without one of them gives nulls there.  ``file_name`` is
+    added.  ``multiline`` allows quoted fields that span lines, at the cost of reading each file
+    in one task.
     """
-    groups: dict[str, list[str]] = defaultdict(list)
-    for row in file_headers(spark, paths).select("file_path", "header").collect():
-        groups[row["header"] or ""].append(row["file_path"])
-    parts = []
-    for header, files in sorted(groups.items()):
-        names = next(csv.reader([header])) if header else []
-        if not names:
-            continue
-        schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-        df = (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("enforceSchema", True)
-            .option("multiLine", multiline)
-            .csv(files)
-        )
-        wanted = columns or names
-        parts.append(
-            df.select(
-                *[
-                    (
-                        F.coalesce(F.col(f"`{c}`"), F.lit("")) if c in names else F.lit(None).cast("string")
-                    ).alias(c)
-                    for c in wanted
-                ],
-                F.col("_metadata.file_name").alias("file_name"),
-            )
-        )
-    if not parts:
-        cols = columns or []
-        schema = T.StructType(
-            [T.StructField(c, T.StringType(), True) for c in cols + ["file_name"]]
+    headers = file_headers(spark, paths).where("header <> ''")
+    commas = F.length("header") - F.length(F.replace("header", F.lit(",")))
+    width = (headers.agg(F.max(commas)).first()[0] or 0) + 1
+    fields = [f"c{k}" for k in range(width)]
+    schema = ", ".join(f"{f} string" for f in fields)
+    parsed = headers.select("file_path", F.from_csv("header", schema, {"escape": '"'}).alias("h"))
+    titles = parsed.select("file_path", F.array(*(f"h.{f}" for f in fields)).alias("titles"))
+    if columns is None:
+        named = titles.select(F.posexplode("titles").alias("place", "title")).where("title IS NOT NULL")
+        columns = [r.title for r in named.groupBy("title").agg(F.min("place").alias("place")).orderBy("place", "title").collect()]
+    rows = (
+        spark.read.schema(schema)
+        .options(header=True, enforceSchema=True, multiLine=multiline, escape='"')
+        .csv(_paths(paths))
+        .select(
+            F.array(*fields).alias("fields"),
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_name").alias("file_name"),
         )
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    )
+    places = titles.select("file_path", F.array(*(F.array_position("titles", c) for c in columns)).alias("places"))
+    found = [
+        F.when(F.col("places")[k] > 0, F.coalesce(F.get("fields", (F.col("places")[k] - 1).cast("int")), F.lit(""))).alias(c)
+        for k, c in enumerate(columns)
+    ]
+    return rows.join(places, "file_path").select(*found, "file_name")
 
 
 def parse_coo_lines(lines: DataFrame, value_type: str = "bigint") -> DataFrame:
