@@ -12,12 +12,15 @@ Jobs:
   monthly-average    sensor rows -> file_name,month,hour,average lines for --month, all hours
   rebuild-files      traffic rows -> a CSV folder per sensor in time order, and lines moved
   ingest             sensor rows -> typed readings and quarantine
-  matrix-multiply    tagged cells -> i,j<TAB>v lines (--dense for the full grid)
+  matrix-multiply    tagged cells -> i,j<TAB>v lines (--dense for the full grid,
+                     --shape ROWS COLUMNS for a grid of that size)
   matrix-vector      cells and vector -> b,i,0,<TAB>y lines (input "cells,vector")
   coo-ingest         tagged cells -> operands, quarantine and duplicates
   adjacency-ingest   adjacency lists -> merged nodes and reports
-  pagerank           adjacency lists -> round snapshots (--resume to continue)
-  power-iteration    cells and start vector -> round snapshots (input "cells,vector")
+  pagerank           adjacency lists -> round snapshots (--resume to continue, --lines for
+                     a folder that gets each round as text)
+  power-iteration    cells and start vector -> round snapshots (input "cells,vector",
+                     --resume, --lines, --order for the number of rows)
 
 Several inputs are given with commas between them.  Inputs are parquet tables
 unless ``--format csv``, ``quoted-csv`` or ``titled-csv`` (sensor files by position, with quoted
@@ -48,11 +51,35 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--days", type=int, default=None)
     p.add_argument("--feed", default="traffic", choices=["traffic", "pollution"])
     p.add_argument("--dense", action="store_true")
+    p.add_argument("--shape", type=int, nargs=2, metavar=("ROWS", "COLUMNS"), default=None)
+    p.add_argument("--lines", default=None)
+    p.add_argument("--order", type=int, default=None)
     p.add_argument("--resume", action="store_true")
     p.add_argument("--master", default=None)
     return p
 
 
+#: Options that only some jobs use.
+JOB_OPTIONS = {
+    "lo": {"range-extract", "traffic-study"},
+    "hi": {"range-extract", "traffic-study"},
+    "days": {"daily-average"},
+    "dense": {"matrix-multiply"},
+    "shape": {"matrix-multiply"},
+    "lines": {"pagerank", "power-iteration"},
+    "order": {"power-iteration"},
+    "resume": {"pagerank", "power-iteration"},
+}
+
+
+def refuse_unused(a: argparse.Namespace) -> None:
+    """Fail if an option was given that the job would ignore."""
+    unused = [name for name, jobs in JOB_OPTIONS.items() if getattr(a, name) not in (None, False) and a.job not in jobs]
+    if unused:
+        names = ", ".join({"lo": "--from", "hi": "--to"}.get(name, f"--{name}") for name in unused)
+        raise ValueError(f"{a.job} doesn't use {names}")
+
+
 def date_range(a: argparse.Namespace) -> tuple[str, str]:
     """First and last time to keep: the given ones, else those of the month."""
     last = monthrange(*map(int, a.month.split("-")))[1]
@@ -61,6 +88,7 @@ def date_range(a: argparse.Namespace) -> tuple[str, str]:
 
 def run(spark, a: argparse.Namespace) -> str:
     """Run one job on an existing session; returns a one-line summary."""
+    refuse_unused(a)
     feed = TRAFFIC if a.feed == "traffic" else POLLUTION
     fmt = a.format or "parquet"
     inputs = a.input.split(",")
@@ -81,7 +109,7 @@ def run(spark, a: argparse.Namespace) -> str:
     elif a.job == "ingest":
         sensors.run_ingest_job(spark, inputs, f"{a.output}/readings", f"{a.output}/quarantine", feed, fmt)
     elif a.job == "matrix-multiply":
-        matrices.run_matrix_multiply_job(spark, inputs, a.output, a.format or "text", a.dense)
+        matrices.run_matrix_multiply_job(spark, inputs, a.output, a.format or "text", a.dense or a.shape is not None, shape=a.shape and tuple(a.shape))
     elif a.job == "matrix-vector":
         matrices.run_matrix_vector_job(spark, *inputs, a.output, input_format=fmt)
     elif a.job == "coo-ingest":
@@ -89,10 +117,10 @@ def run(spark, a: argparse.Namespace) -> str:
     elif a.job == "adjacency-ingest":
         graphs.run_adjacency_ingest_job(spark, inputs, a.output, fmt)
     elif a.job == "pagerank":
-        r = ranking.run_pagerank_job(spark, inputs, a.output, fmt, resume=a.resume)
+        r = ranking.run_pagerank_job(spark, inputs, a.output, fmt, a.lines, resume=a.resume)
         return f"rounds={r.rounds} converged={r.converged} run={r.run}"
     elif a.job == "power-iteration":
-        r = ranking.run_power_iteration_job(spark, *inputs, a.output, fmt, resume=a.resume)
+        r = ranking.run_power_iteration_job(spark, *inputs, a.output, fmt, a.lines, order=a.order, resume=a.resume)
         return f"rounds={r.rounds} converged={r.converged} run={r.run}"
     else:
         raise ValueError(f"unknown job {a.job!r}")

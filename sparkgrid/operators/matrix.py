@@ -176,19 +176,22 @@ def dense_grid(row_ids: DataFrame, col_ids: DataFrame, n_rows: int, n_cols: int,
     return by_rows.select("i", "j").unionByName(only_cols.select("i", "j"))
 
 
-def dense_multiply(a: DataFrame, b: DataFrame) -> DataFrame:
+def dense_multiply(a: DataFrame, b: DataFrame, shape: tuple[int, int] | None = None) -> DataFrame:
     """Product over the full grid of :func:`dense_grid`, 0 where nothing pairs.
 
-    The shape is ``1 + max row of A`` by ``1 + max column of B``; the two
-    scalars are the only values brought to the driver.
+    The grid reaches to the last row of A and the last column of B; these two scalars are
+    the only values brought to the driver.  A ``shape`` (rows, columns) gives every cell of that
+    shape instead, empty last rows and columns included, and must hold all cells of A and B.
     """
-    max_row = a.agg(F.max("i")).first()[0]
-    max_col = b.agg(F.max("j")).first()[0]
-    n_rows = 0 if max_row is None else int(max_row) + 1
-    n_cols = 0 if max_col is None else int(max_col) + 1
-    grid = dense_grid(a.select("i"), b.select("j"), n_rows, n_cols)
-    sparse = multiply(a, b)
-    return grid.join(sparse, ["i", "j"], "left").select(
+    last_row, last_col = a.agg(F.max("i")).first()[0], b.agg(F.max("j")).first()[0]
+    n_rows, n_cols = (0 if last is None else int(last) + 1 for last in (last_row, last_col))
+    rows, cols = a.select("i"), b.select("j")
+    if shape is not None:
+        if n_rows > shape[0] or n_cols > shape[1]:
+            raise ValueError(f"cells lie outside the shape {shape}: {n_rows} rows and {n_cols} columns are in use")
+        n_rows, n_cols = shape
+        rows, cols = a.sparkSession.range(n_rows).toDF("i"), cols.limit(0)
+    return dense_grid(rows, cols, n_rows, n_cols).join(multiply(a, b), ["i", "j"], "left").select(
         "i", "j", F.coalesce("v", F.lit(0).cast("bigint")).alias("v")
     )
 
