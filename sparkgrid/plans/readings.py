@@ -305,11 +305,8 @@ SELECT regr_slope(speed, c) AS slope, regr_intercept(speed, c) AS intercept, pow
 
 def traffic_speed_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares line of mean speed on vehicle count over distinct valid readings."""
-    valid = (
-        readings.classify(_traffic(spark, tables_dir), TRAFFIC)
-        .where(F.col("reason").isNull() & full_match("speed_mean", "[0-9]+"))
-        .dropDuplicates(TRAFFIC.raw_columns())
-    )
+    timed = _traffic(spark, tables_dir).where(full_match("speed_mean", "[0-9]+"))
+    valid = readings.distinct_valid_rows(timed, TRAFFIC)
     data = valid.select(F.col("speed_mean").cast("double").alias("speed"), F.col("measure").cast("double").alias("c"))
     return least_squares(data, "speed", "c", "n")
 
