@@ -8,6 +8,7 @@ from sparkgrid.plans import readings
 
 QUERIES = [
     readings.traffic_speed_regression,
+    readings.late_reading_report,
 ]
 
 
