@@ -143,7 +143,7 @@ def sensor_data_quality_report(spark: SparkSession, tables_dir: str) -> DataFram
     the key), so each measure is computed once per distinct row and weighted.
     """
     raw = _traffic(spark, tables_dir)
-    groups = raw.groupBy(*TRAFFIC.raw_columns()).agg(F.count(F.lit(1)).alias("c"))
+    groups = readings.dealt_by(raw, *TRAFFIC.raw_columns()).groupBy(*TRAFFIC.raw_columns()).agg(F.count(F.lit(1)).alias("c"))
     hdr = readings.is_header(TRAFFIC)
     ts = strict_timestamp("ts_text", TRAFFIC.separator)
     c = F.col("c")

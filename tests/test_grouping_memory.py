@@ -9,6 +9,7 @@ from sparkgrid.plans import readings
 QUERIES = [
     readings.traffic_speed_regression,
     readings.late_reading_report,
+    readings.sensor_data_quality_report,
 ]
 
 
