@@ -4,12 +4,13 @@ import os
 
 import pytest
 
-from sparkgrid.plans import readings
+from sparkgrid.plans import air, readings, series
 
 QUERIES = [
     readings.traffic_speed_regression,
     readings.late_reading_report,
     readings.sensor_data_quality_report,
+    series.station_traffic_correlation,
 ]
 
 
