@@ -50,7 +50,8 @@ def eight_hour_peaks(raw: DataFrame, measures: dict[str, str], least_hours: int
     """
     values = F.array(*(F.struct(F.lit(m).alias("measure"), integer_text(c).alias("value")) for m, c in measures.items()))
     timed = raw.select(POLLUTION.key().alias("source"), strict_timestamp("ts_text", POLLUTION.separator).alias("ts"), "received_at", F.inline(values))
-    latest = timed.where("ts IS NOT NULL AND value IS NOT NULL").groupBy("measure", "source", "ts").agg(
+    known = timed.where("ts IS NOT NULL AND value IS NOT NULL")
+    latest = readings.dealt_by(known, "measure", "source", "ts").groupBy("measure", "source", "ts").agg(
         F.max(F.struct("received_at", "value")).alias("best")
     )
     mean = F.sum(F.col("best.value").cast("decimal(20,0)")).cast("double") / F.count(F.lit(1))

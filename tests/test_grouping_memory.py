@@ -11,6 +11,7 @@ QUERIES = [
     readings.late_reading_report,
     readings.sensor_data_quality_report,
     series.station_traffic_correlation,
+    air.pollution_eight_hour_peaks,
 ]
 
 
