@@ -14,6 +14,7 @@ from sparkgrid.functions.text import integer_text
 from sparkgrid.functions.time import add_hours, hour_start
 from sparkgrid.operators import readings
 from sparkgrid.plans.readings import latest_versions
+from sparkgrid.session import written
 from sparkgrid.sources.tables import POLLUTION, TRAFFIC, read_table
 
 
@@ -104,17 +105,22 @@ def sensor_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 4, se
     valid = readings.distinct_valid_readings(read_table(spark, tables_dir, TRAFFIC.table), TRAFFIC).withColumn(
         "hod", F.hour("ts")
     )
-    per_hour = valid.groupBy("report_id", "hod").agg(
-        F.avg("vehicle_count").alias("m"), F.count(F.lit(1)).alias("n")
+    # The readings are gone through once; the rest works on 24 rows for each sensor.
+    per_hour = written(
+        valid.groupBy("report_id", "hod").agg(
+            F.avg("vehicle_count").alias("m"), F.sum(F.col("vehicle_count").cast("double")).alias("s"), F.count(F.lit(1)).alias("n")
+        ),
+        "hours",
     )
-    overall = valid.groupBy("report_id").agg(F.avg("vehicle_count").alias("overall"), F.count(F.lit(1)).alias("readings"))
+    overall = per_hour.groupBy("report_id").agg((F.sum("s") / F.sum("n")).alias("overall"), F.sum("n").alias("readings"))
     shaped = per_hour.join(overall, "report_id").withColumn(
         "shape", F.when(F.col("overall") != 0, F.col("m") / F.col("overall")).otherwise(F.lit(1.0))
     )
     hours = list(range(24))
     wide = shaped.groupBy("report_id").pivot("hod", hours).agg(F.first("shape")).fillna(1.0)
     names = [f"h{h:02d}" for h in hours]
-    wide = wide.select("report_id", *[F.col(str(h)).alias(n) for h, n in zip(hours, names)])
+    # K-means reads the profiles many times.
+    wide = written(wide.select("report_id", *[F.col(str(h)).alias(n) for h, n in zip(hours, names)]), "profiles")
     features = VectorAssembler(inputCols=names, outputCol="features").transform(wide)
     n_sensors = features.count()
     model = KMeans(k=max(1, min(k, n_sensors)), seed=seed, featuresCol="features", predictionCol="cluster").fit(features)

@@ -68,3 +68,12 @@ def test_random_walks_keep_every_walker_and_track_the_ranks(spark, data_root, tm
     top = sorted(ranks, key=ranks.get, reverse=True)[:5]
     for node in top:
         assert walks[node]["estimate"] == pytest.approx(ranks[node], rel=0.35, abs=3 / math.sqrt(64))
+
+
+def test_readings_are_gone_through_once_for_the_clusters(spark, data_root, monkeypatch):
+    """The rows that K-means reads come from a written table, not from the readings."""
+    fitted = []
+    fit = models.KMeans.fit
+    monkeypatch.setattr(models.KMeans, "fit", lambda self, rows: fitted.append(rows) or fit(self, rows))
+    models.sensor_profile_clusters(spark, os.path.join(data_root, "sf0.001"), k=3)
+    assert not any("traffic_readings" in name for name in fitted[0].inputFiles())
