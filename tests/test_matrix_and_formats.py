@@ -258,3 +258,18 @@ def test_round_lines_are_the_next_start_vector(spark, tmp_out):
     assert {r.i: r.x for r in one.state.collect()} == {r.i: r.x for r in two.state.collect()} == {0: 0.875, 1: 1.5, 2: 0.0}
     with pytest.raises(ValueError, match="outside"):
         ranking.run_power_iteration_job(spark, source, source, f"{tmp_out}/bad", "text", order=1)
+
+
+def test_tasks_of_a_product_follow_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(matrix, "PAIRS_TOGETHER", 500)
+    a = spark.range(3000).selectExpr("id AS i", "id % 300 AS k", "id AS av")
+    b = spark.range(600).selectExpr("id % 300 AS k", "id AS j", "id AS bv")
+    made = matrix.paired(a, b).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in made) == 6000 and len(made) > 8
+
+
+def test_dense_rows_are_filled_across_stretches_of_columns(spark):
+    product = spark.createDataFrame([(0, 1, 5), (0, 4, 6), (2, 6, 7)], "i long, j long, v long")
+    filled = matrix.filled_rows(product, spark.range(3).toDF("i"), 7, together=3)
+    want = {(i, j): 0 for i in range(3) for j in range(7)} | {(0, 1): 5, (0, 4): 6, (2, 6): 7}
+    assert filled.count() == 21 and _dense(filled.collect()) == want
