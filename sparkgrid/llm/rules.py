@@ -1,7 +1,7 @@
 """Keep or reject documents by an isolation forest over the statistics of text rules.
 
 Random splits part an unusual document from the others after few steps, so a short mean
-path marks it.  The path length below which documents are rejected is set on labelled rows.
+path marks it.  The path length below which documents are rejected is set on all labelled rows.
 """
 
 from __future__ import annotations
@@ -10,11 +10,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkgrid.llm.features import labelled_sample, map_texts
+from sparkgrid.llm.features import map_texts
 from sparkgrid.llm.words import Texts, repeated_lines, repeated_words
+from sparkgrid.session import written
 from sparkgrid.sources.tables import read_table
 
-TREES, TREE_ROWS, LABELLED = 100, 256, 20_000
+TREES, TREE_ROWS = 100, 256
 STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -77,25 +78,30 @@ class IsolationForest:
         return total / TREES
 
 
-def calibrate(lengths: np.ndarray, good: np.ndarray, most_lost: float = 0.01) -> float:
-    """The longest path to reject at, such that at most ``most_lost`` of the good rows go."""
-    kept = np.sort(lengths[good])
-    return float(kept[int(len(kept) * most_lost)]) if len(kept) else -np.inf
+def calibrate(lengths: DataFrame, most_lost: float = 0.01) -> float:
+    """The longest path to reject at, such that at most ``most_lost`` of the good rows (length) go."""
+    lost = int(lengths.count() * most_lost)
+    found = lengths.orderBy("length").offset(lost).first()
+    return found["length"] if found else -np.inf
 
 
 def fit_forest(docs: DataFrame, labels: DataFrame) -> tuple[IsolationForest, float]:
-    """A forest over documents drawn from the whole table, and its threshold from labelled ones.
+    """A forest, and its threshold from all documents labelled as good.
 
-    The trees use ``TREES * TREE_ROWS`` documents at most, the threshold ``LABELLED``.
+    An isolation forest grows each tree on a few rows: ``TREE_ROWS``, drawn from the whole table.
     """
     drawn = docs.select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(1))).limit(TREES * TREE_ROWS).distinct()
     rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id", "left_semi").select("text")
-    known = labelled_sample(docs, labels, "quality", F.lit(True), LABELLED).select("text", "label")
-    found = map_texts(rows.withColumn("label", F.lit(-1)).unionByName(known), STATISTICS, rule_statistics).toPandas()
+    found = map_texts(rows, STATISTICS, rule_statistics).toPandas()
     found = found.sort_values(list(found.columns))  # the forest doesn't depend on the order of arrival
-    shares, label = rule_shares(found.iloc[:, 1:].to_numpy(float)), found["label"].to_numpy()
-    forest = IsolationForest(shares[label == -1])
-    return forest, calibrate(forest.path_length(shares[label >= 0]), label[label >= 0] == 1)
+    forest = IsolationForest(rule_shares(found.to_numpy(float)))
+
+    def measure(texts: Texts) -> list[np.ndarray]:
+        return [forest.path_length(rule_shares(np.stack(rule_statistics(texts), 1)))]
+
+    good = labels.where(F.col("quality").cast("int") == 1).select("doc_id")
+    lengths = map_texts(docs.select("doc_id", "text"), "length double", measure).join(good, "doc_id")
+    return forest, calibrate(written(lengths.select("length"), "lengths"))
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -243,3 +243,10 @@ def test_chats_of_all_layouts_come_back_whole(spark):
         assert r.formatted.count("<|im_end|>") == 2
     turns = spark.createDataFrame([(1, None, None, None), (1, 1, "assistant", "x"), (1, 1, "assistant", "x")], "conv_id int, turn int, role string, text string")
     assert chat.chat_digests(turns).first().n_turns == 3
+
+
+def test_all_labelled_documents_set_the_threshold_of_the_rules(spark):
+    docs = spark.range(24_000).selectExpr("id AS doc_id", "concat(repeat('word ', int(id % 97)), repeat('x', int(id % 1009)), ' # ', id) AS text")
+    forest, threshold = rules.fit_forest(docs, docs.selectExpr("doc_id", "1 AS quality"))
+    found = rules.map_texts(docs.select("text"), rules.STATISTICS, rules.rule_statistics).toPandas().to_numpy(float)
+    assert threshold == np.sort(forest.path_length(rules.rule_shares(found)))[240]
