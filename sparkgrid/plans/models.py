@@ -105,7 +105,7 @@ def sensor_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 4, se
     valid = readings.distinct_valid_readings(read_table(spark, tables_dir, TRAFFIC.table), TRAFFIC).withColumn(
         "hod", F.hour("ts")
     )
-    # The readings are gone through once; the rest works on 24 rows for each sensor.
+    # K-means reads its input many times: 24 rows for each sensor, not the readings.
     per_hour = written(
         valid.groupBy("report_id", "hod").agg(
             F.avg("vehicle_count").alias("m"), F.sum(F.col("vehicle_count").cast("double")).alias("s"), F.count(F.lit(1)).alias("n")
@@ -119,8 +119,7 @@ def sensor_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 4, se
     hours = list(range(24))
     wide = shaped.groupBy("report_id").pivot("hod", hours).agg(F.first("shape")).fillna(1.0)
     names = [f"h{h:02d}" for h in hours]
-    # K-means reads the profiles many times.
-    wide = written(wide.select("report_id", *[F.col(str(h)).alias(n) for h, n in zip(hours, names)]), "profiles")
+    wide = wide.select("report_id", *[F.col(str(h)).alias(n) for h, n in zip(hours, names)])
     features = VectorAssembler(inputCols=names, outputCol="features").transform(wide)
     n_sensors = features.count()
     model = KMeans(k=max(1, min(k, n_sensors)), seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
