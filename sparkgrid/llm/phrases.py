@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkgrid.llm.words import LOWER, hash_spans, mix
-from sparkgrid.session import scratch_path
+from sparkgrid.session import shuffles_freed, written
 from sparkgrid.sources.tables import read_table
 
 #: Bits of the filter, as a power of two, and how many of them each frequent word or pair sets.
@@ -128,7 +128,9 @@ def frequent_filter(texts: DataFrame, least: int) -> np.ndarray:
         return pd.DataFrame({"row": part["word"].iloc[:1] // _ROW, "bits": [row.tobytes()]})
 
     table = np.zeros((1 << FILTER_BITS - 6) // _ROW * _ROW, np.uint64).reshape(-1, _ROW)
-    for row, bits in words.groupBy(F.expr(f"word div {_ROW}")).applyInPandas(joined, "row long, bits binary").collect():
+    with shuffles_freed(texts.sparkSession):
+        rows = words.groupBy(F.expr(f"word div {_ROW}")).applyInPandas(joined, "row long, bits binary").collect()
+    for row, bits in rows:
         table[row] = np.frombuffer(bits, np.uint64)
     return table.ravel()
 
@@ -171,9 +173,7 @@ def phrase_counts(texts: DataFrame, longest: int, least: int) -> DataFrame:
 
     found = texts.mapInArrow(count, "lang string, size int, phrase string, n long")
     total = found.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
-    path = scratch_path(texts.sparkSession, "phrases")
-    total.where((F.col("n") >= least) | (F.col("size") == 0)).write.parquet(path)
-    return texts.sparkSession.read.parquet(path)
+    return written(total.where((F.col("n") >= least) | (F.col("size") == 0)), "phrases")
 
 
 def find_phrases(docs: DataFrame, longest: int = 3, least: int = 10, top: int = 2000, text: str = "text", lang: str = "lang") -> DataFrame:
