@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from sparkgrid.llm.features import id_remainder
 from sparkgrid.llm.words import Texts, read_texts
-from sparkgrid.session import scratch_path
+from sparkgrid.session import written
 from sparkgrid.sources.tables import read_table
 
 DISCOUNT, STRENGTH = 0.75, 1.0
@@ -68,12 +68,6 @@ def _seated(pairs: DataFrame, customers: str, pull: str, sweep: int) -> DataFram
     return pairs.mapInPandas(run, f"{kept}, tables double")
 
 
-def _written(frame: DataFrame, label: str) -> DataFrame:
-    path = scratch_path(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.parquet(path)
-
-
 def _read_tokens(docs: DataFrame) -> DataFrame:
     """(row, doc_id, held_out, context, word) of every token; ``row`` tells repeated documents apart."""
 
@@ -99,7 +93,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     training texts all words are unknown.  The documents are read twice, in any order.
     """
     met = _read_tokens(docs)
-    pairs = _written(met.groupBy("context", "word").agg(F.count_if(~F.col("held_out")).alias("n")), "pairs")
+    pairs = written(met.groupBy("context", "word").agg(F.count_if(~F.col("held_out")).alias("n")), "pairs")
     none = F.array().cast("array<double>")
     lone = F.count_if(F.col("n") == 1).alias("lone")
     contexts = pairs.groupBy("context").agg(F.sum("n").alias("customers"), lone).withColumn("tables", none)
@@ -117,10 +111,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
             ready = ready.join(words.select("word", "own"), "word").select("context", "word", "n", "mean", pull.alias("pull"))
             share = 1 / SWEEPS if sweep > BURN_IN else 0.0
             seated = _seated(ready.sortWithinPartitions("word", "context"), "n", "pull", sweep)
-            seated = _written(seated.withColumn("mean", F.col("mean") + share * F.col("tables")), "seated")
+            seated = written(seated.withColumn("mean", F.col("mean") + share * F.col("tables")), "seated")
         more = F.sum("tables").alias("more")
         guests = F.col("lone") + F.coalesce("more", F.lit(0.0))
-        contexts = _written(
+        contexts = written(
             contexts.join(seated.groupBy("context").agg(more), "context", "left")
             .select("context", "customers", "lone", F.array_append("tables", guests).alias("tables")),
             "contexts",
@@ -129,7 +123,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
             "word", "known", "lone", "own", guests.cast("long").alias("guests"),
             F.lit((STRENGTH + DISCOUNT * root) * base).alias("pull"),
         )
-        dishes = _written(_seated(dishes, "guests", "pull", sweep), "words")
+        dishes = written(_seated(dishes, "guests", "pull", sweep), "words")
         customers, root = (x or 0.0 for x in dishes.agg(F.sum("guests"), F.sum("tables")).first())
         parents.append((STRENGTH + customers, STRENGTH + DISCOUNT * root))
         own = F.array_append("own", F.col("guests") - DISCOUNT * F.col("tables"))

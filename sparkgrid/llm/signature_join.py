@@ -26,7 +26,7 @@ from sparkgrid.llm.features import map_texts
 from sparkgrid.llm.ngram_join import gram_sets, set_marks
 from sparkgrid.llm.words import Texts, mix
 from sparkgrid.operators.components import connected_components
-from sparkgrid.session import scratch_path
+from sparkgrid.session import written
 from sparkgrid.sources.tables import read_table
 
 COORDINATES, MATCHES = 48, 22
@@ -130,7 +130,7 @@ def compare_parts(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[p
 
 def _contents(texts: DataFrame, signed: DataFrame, marks: DataFrame, size: int) -> DataFrame:
     """The set of each of these marks, once, read anew from a text that has it."""
-    wanted = _written(signed.select("mark", "id").join(marks.distinct(), "mark", "left_semi"), "wanted")
+    wanted = written(signed.select("mark", "id").join(marks.distinct(), "mark", "left_semi"), "wanted")
     chosen = texts.join(wanted.select("id").distinct(), "id", "left_semi")
     chosen = chosen.unionByName(texts.where("id IS NULL")).select("text")  # a set may be held by rows without a key alone
 
@@ -139,7 +139,7 @@ def _contents(texts: DataFrame, signed: DataFrame, marks: DataFrame, size: int)
         return [set_marks(grams, bounds), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(grams.view(np.int64)))]
 
     found = map_texts(chosen, "mark long, grams array<long>", read)
-    return _written(found.join(wanted.select("mark"), "mark", "left_semi").dropDuplicates(["mark"]), "contents")
+    return written(found.join(wanted.select("mark"), "mark", "left_semi").dropDuplicates(["mark"]), "contents")
 
 
 def confirmed(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
@@ -148,13 +148,7 @@ def confirmed(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
         contents.select(F.col("mark").alias("b"), F.col("grams").alias("y")), "b"
     )
     sides = sides.select("a", "b", F.size("x").alias("n"), F.size("y").alias("m"), F.size(F.array_intersect("x", "y")).alias("shared"))
-    return _written(sides.where(f"100L * shared >= {percent}L * (n + m - shared)").select("a", "b"), "links")
-
-
-def _written(frame: DataFrame, label: str) -> DataFrame:
-    path = scratch_path(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.parquet(path)
+    return written(sides.where(f"100L * shared >= {percent}L * (n + m - shared)").select("a", "b"), "links")
 
 
 def _named(groups: DataFrame, marks: DataFrame, name: str) -> DataFrame:
@@ -188,10 +182,10 @@ def mark_near_copies(
         ]
 
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    sets = _written(map_texts(texts, "n long, mark long, signature array<long>", describe), "sets")
+    sets = written(map_texts(texts, "n long, mark long, signature array<long>", describe), "sets")
     full = sets.where("n > 0")
     signed = full.groupBy("mark").agg(F.min("id").alias("id"), F.min("n").alias("n"), F.first("signature").alias("signature"))
-    signed = _written(signed, "signed")
+    signed = written(signed, "signed")
 
     posts = signed.select("mark", F.posexplode("signature").alias("k", "value"))
     posts = posts.selectExpr("mark", "value & -64L | k AS pair")
@@ -199,7 +193,7 @@ def mark_near_copies(
     rarest = F.slice(F.array_sort(F.collect_list(F.struct("held", "pair"))), 1, COORDINATES - MATCHES + 1)
     ranked = posts.join(held, "pair").groupBy("mark").agg(rarest.alias("posts"), F.sum("held").alias("central"))
     bits = f"aggregate(posts, 0L, (m, x) -> m | shiftleft(1L, CAST(x.pair & 63 AS int))) AS posted"
-    lists = _written(ranked.selectExpr("mark", "central", bits, "inline(posts)").where("held > 1").drop("held"), "lists")
+    lists = written(ranked.selectExpr("mark", "central", bits, "inline(posts)").where("held > 1").drop("held"), "lists")
 
     # The member with the most common values lies in the middle of a family, so most others link to it.
     middle = lists.groupBy("pair").agg(F.max_by("mark", F.struct("central", "mark")).alias("middle"))
@@ -212,11 +206,11 @@ def mark_near_copies(
         .where(fits).selectExpr("mark", "middle", agree).where(F.col("agree") >= MATCHES)
     )
     stars = stars.groupBy(F.col("mark").alias("a")).agg(F.max_by("middle", F.struct("agree", "middle")).alias("b"))
-    stars = _written(stars, "stars")
+    stars = written(stars, "stars")
     ends = stars.select(F.explode(F.array("a", "b")).alias("mark"))
     stars = confirmed(stars, _contents(texts, signed, ends, size), percent)
     families = _named(connected_components(stars), signed.select("mark"), "family")
-    members = _written(lists.select("pair", "mark", "posted").join(families, "mark"), "members")
+    members = written(lists.select("pair", "mark", "posted").join(families, "mark"), "members")
 
     # The largest family of a list needn't meet itself; all others of the list meet it and each other, part by part.
     families = members.groupBy("pair", "family").agg(F.count("mark").alias("n"))
@@ -227,7 +221,7 @@ def mark_near_copies(
     meets = f"""IF(family = home, transform(sequence(0L, others - 1), x -> struct({at} AS i, x AS j)), concat(
         transform(sequence(0L, homes - 1), x -> struct(x AS i, {at} AS j)),
         IF(others = 1, array(), transform(sequence(0L, others - 1), x -> struct(-1 - least({at}, x) AS i, greatest({at}, x) AS j)))))"""
-    waiting = _written(members.join(open_lists, "pair"), "open")
+    waiting = written(members.join(open_lists, "pair"), "open")
     full_sets = brief.select("mark", "signature").join(_contents(texts, signed, waiting.select("mark"), size), "mark")
     dealt = waiting.selectExpr("*", f"explode({meets}) AS place").join(full_sets, "mark").selectExpr(
         "xxhash64(pair, place.i, place.j) AS part", "pair & 63 AS coordinate",

@@ -9,13 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkgrid.session import scratch_path
-
-
-def _written(df: DataFrame, label: str) -> DataFrame:
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+from sparkgrid.session import written
 
 
 def _print_of(df: DataFrame) -> tuple:
@@ -31,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
     state = None
     while True:
-        links = _written(links, "links")
+        links = written(links, "links")
         new = _print_of(links)
         if new == state or not new[0]:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
@@ -49,7 +43,7 @@ def least_reached(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     A node also takes over what its own ``low`` has reached, so a long chain needs few rounds.
     """
-    reached = _written(nodes.select("node", F.col("node").alias("low")), "reached")
+    reached = written(nodes.select("node", F.col("node").alias("low")), "reached")
     state = None
     while (new := _print_of(reached)) != state:
         state = new
@@ -58,7 +52,7 @@ def least_reached(nodes: DataFrame, links: DataFrame) -> DataFrame:
             reached.select(F.col("node").alias("via"), "low"), "via"
         )
         both = along.unionByName(further.select("node", "low"))
-        reached = _written(both.groupBy("node").agg(F.min("low").alias("low")), "reached")
+        reached = written(both.groupBy("node").agg(F.min("low").alias("low")), "reached")
     return reached
 
 
@@ -69,14 +63,14 @@ def traps(nodes: DataFrame, links: DataFrame) -> DataFrame:
     of a trap reaches the same least node, and is reached from there.  Groups
     with these two properties are traps if no link leaves them.
     """
-    links = _written(links.where("a <> b").distinct(), "links")
+    links = written(links.where("a <> b").distinct(), "links")
     low = least_reached(nodes, links)
     ends = links.join(low.select(F.col("node").alias("a"), F.col("low").alias("low_a")), "a").join(
         low.select(F.col("node").alias("b"), F.col("low").alias("low_b")), "b"
     )
     backwards = ends.where("low_a = low_b").select(F.col("b").alias("a"), F.col("a").alias("b"))
-    source = least_reached(nodes, _written(backwards, "links")).withColumnRenamed("low", "source")
-    groups = _written(low.join(source, "node").where("low = source").select("node", F.col("low").alias("trap")), "groups")
+    source = least_reached(nodes, written(backwards, "links")).withColumnRenamed("low", "source")
+    groups = written(low.join(source, "node").where("low = source").select("node", F.col("low").alias("trap")), "groups")
     crossing = (
         links.join(groups.select(F.col("node").alias("a"), F.col("trap").alias("out_of")), "a", "left")
         .join(groups.select(F.col("node").alias("b"), F.col("trap").alias("into")), "b", "left")
