@@ -29,11 +29,9 @@ def cyclic_part(cells: DataFrame) -> DataFrame:
     cells, size = written(cells, "cells"), None
     while (now := cells.count()) != size:
         size = now
-        for _ in range(4):
-            ends = cells.select(F.col("i").alias("j")).distinct()
-            cells = cells.join(ends, "j", "left_semi")
-            starts = cells.select(F.col("j").alias("i")).distinct()
-            cells = cells.join(starts, "i", "left_semi")
+        # Written after each step: every one names the cells twice, so the plan of several would double with each.
+        cells = cells.join(cells.select(F.col("i").alias("j")).distinct(), "j", "left_semi")
+        cells = cells.join(cells.select(F.col("j").alias("i")).distinct(), "i", "left_semi")
         cells = written(cells.select("i", "j", "w"), "cells")
     return cells
 
@@ -73,18 +71,24 @@ def leading_sizes(cells: DataFrame, count: int = 2, tolerance: float = 1e-3, see
         return [*map(float, sizes), *[0.0] * count][:count]
 
     parts = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    held = cells.repartition(parts, "j").persist(StorageLevel.MEMORY_AND_DISK)
+    # A row also sends its vectors so far to itself, so that a product takes one join and one grouped sum.
+    own = rows.select("i", F.col("i").alias("j"), F.lit(None).cast("double").alias("w"))
+    held = cells.unionByName(own).repartition(parts, "j").persist(StorageLevel.MEMORY_AND_DISK)
     now = rows.select("i", *(uniform(seed + k, F.col("i")).alias(f"x0_{k}") for k in range(WIDTH)))
-    columns, last, agreed = [f"x0_{k}" for k in range(WIDTH)], np.zeros(count), 0
+    last, agreed = np.zeros(count), 0
     try:
         while True:
             for step in range(DEPTH):
                 old, new = ([f"x{s}_{k}" for k in range(WIDTH)] for s in (step, step + 1))
-                moved = held.join(now.select(F.col("i").alias("j"), *old), "j").groupBy("i").agg(
-                    *(F.sum(F.col("w") * F.col(a)).alias(b) for a, b in zip(old, new, strict=True))
-                )
-                now = written(now.join(moved, "i"), "vectors")  # rows on a cycle have a cell each
                 columns = [c for c in now.columns if c != "i"]
+                sent = held.join(now.withColumnRenamed("i", "j"), "j").select(
+                    "i",
+                    *(F.when(F.col("w").isNull(), F.col(c)).alias(c) for c in columns),
+                    *((F.col("w") * F.col(a)).alias(b) for a, b in zip(old, new, strict=True)),
+                )
+                now = sent.groupBy("i").agg(*(F.max(c).alias(c) for c in columns), *(F.sum(b).alias(b) for b in new))
+            now = written(now, "vectors")  # rows on a cycle have a cell each
+            columns = [c for c in now.columns if c != "i"]
             products = _products(now, columns)
             scale = 1 / np.sqrt(np.maximum(np.diag(products), 1e-300))
             small = len(columns) - WIDTH

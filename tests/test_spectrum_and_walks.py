@@ -87,3 +87,15 @@ def test_surfers_follow_links_and_spread_like_the_ranks(spark):
             there = sum(p[step + 1] == node for p in paths.values())
             assert abs(there - ranks.get(node, 0.0)) <= 6 + 6 * ranks.get(node, 0.0) ** 0.5
     assert all(len(p) == 21 and p[0] == n for n, p in paths.items())
+
+
+def test_a_cycle_of_products_is_written_once(spark, monkeypatch):
+    labels, write = [], spectrum.written
+    monkeypatch.setattr(spectrum, "written", lambda df, label: labels.append(label) or write(df, label))
+    cycles, products = [], spectrum._products
+    monkeypatch.setattr(spectrum, "_products", lambda *args: cycles.append(1) or products(*args))
+    table = np.full((12, 12), 0.01) + np.diag([8.0, 4.0, *[0.5] * 10])
+    cells = spark.createDataFrame([(i, j, float(table[i, j])) for i in range(12) for j in range(12)], "i long, j long, w double")
+    expected = np.sort(np.abs(np.linalg.eigvals(table)))[::-1][:2]
+    assert np.allclose(spectrum.leading_sizes(cells, whole=0), expected, rtol=0.02)
+    assert labels.count("vectors") == len(cycles)
