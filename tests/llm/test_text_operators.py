@@ -4,6 +4,7 @@ import math
 import os
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -195,6 +196,18 @@ def test_language_model_knows_phrases_of_ordinary_words(spark):
     assert scored[100].score > scored[101].score + 2
 
 
+def test_language_model_leaves_little_in_the_scratch_folder(spark):
+    def size() -> int:
+        root = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+        return sum(p.stat().st_size for p in root.rglob("*") if p.is_file())
+
+    random, before = np.random.default_rng(5), size()
+    made = [(i, i % 7 == 2, " ".join(f"word{n}" for n in random.zipf(1.3, 2000) % 50_000)) for i in range(200)]
+    scored = language_model.score_texts(spark.createDataFrame(made, "doc_id long, held_out boolean, text string"))
+    assert scored.count() == len(made)
+    assert size() - before < sum(len(text) for _, _, text in made)
+
+
 def test_a_long_clause_is_read_to_its_end():
     # Made up: words between two insults, of which each is denied.
     lexicon, one = toxicity.Lexicon(), toxicity.clause_scores("he is not stupid", toxicity.Lexicon())
