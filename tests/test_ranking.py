@@ -136,6 +136,25 @@ def test_ranks_that_go_round_have_no_fixed_point(spark, tmp_out):
     assert got["1"]["fixed_point"] is False
 
 
+def test_foreseeable_rounds_are_passed_over(spark, tmp_out):
+    # Rank leaves two nodes slowly, and one of them also feeds a node in between.
+    rows = [("1", ["1"] * 19 + ["2"]), ("2", ["2"] * 9 + ["3"]), ("3", ["4", "1"]), ("4", [])]
+    res = ranking.run_pagerank(
+        spark, _links_df(spark, rows), tmp_out, tol=1e-6, max_rounds=None,
+        stop_on="max_change", rounds_per_write=8, leaps=True,
+    )
+    want, _, _, _ = brute_pagerank(rows, tol=-1, max_rounds=res.rounds)
+    assert {r["node"]: r["rank"] for r in res.state.collect()} == pytest.approx(want, abs=1e-5)
+    assert res.converged and res.rounds > 500 and len(res.store.completed_rounds(res.run)) < 15
+
+
+def test_passing_over_rounds_keeps_ranks_that_go_round(spark, tmp_out):
+    # Rank flows into a ring of three, where it goes round for ever.
+    got = _fixed_point(spark, tmp_out, [("1", ["1", "2"]), ("2", ["3"]), ("3", ["4"]), ("4", ["2"]), ("5", ["2"])])
+    assert got["2"]["fixed_point"] is False
+    assert sum(r["rank"] for r in got.values()) == pytest.approx(5.0)
+
+
 def test_repeated_entries_add_shares(spark, tmp_out):
     rows = [("1", ["2", "2", "3"]), ("2", ["1"]), ("3", ["3"])]
     res = ranking.run_pagerank(spark, _links_df(spark, rows), tmp_out, max_rounds=1)
