@@ -40,3 +40,10 @@ def test_few_cores_do_not_get_all_rows_at_once(spark, tmp_out):
     grouped = dealt_by(spark.read.parquet(tmp_out + "/rows"), "id").dropDuplicates(["id"])
     held = [r["count"] for r in grouped.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(held) == 20_000 and max(held) < 2_000
+
+
+def test_ranks_of_a_station_and_delay_are_taken_where_its_rows_lie(spark, data_root):
+    frame = series.station_traffic_correlation(spark, os.path.join(data_root, "sf0.001"))
+    plan = frame._jdf.queryExecution().executedPlan().toString().splitlines()
+    first = next(n for n, line in enumerate(plan) if "Exchange" in line)
+    assert "REPARTITION_BY_NUM" in plan[first] and any("Window" in line for line in plan[:first])
