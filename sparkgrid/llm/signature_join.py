@@ -8,8 +8,8 @@ passages make long, are skipped.
 
 Each list first compares its members with the most central one, which joins most of a family of
 near copies however large it is.  Only members of lists that still hold several families then
-meet those of other families: collisions are counted, and pairs with enough of them are
-confirmed on the full sets.
+meet those of other families.  Signatures are compared first, and the full sets are sent only for
+members that agree with one of another family, to confirm these pairs.
 """
 
 from __future__ import annotations
@@ -56,13 +56,15 @@ def collide(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 class Members:
-    """Documents in order of the list part that they are in, each with its family, signature and set."""
+    """Documents in order of the list part that they are in, each with its family and signature, and maybe its set."""
 
     def __init__(self, rows: pa.Table):
         self.part, self.coordinate, self.family, self.mark, posted = (rows.column(k).to_numpy() for k in range(5))
         self.family = self.family.copy()
         self.signed = _flat(rows.column(5)).reshape(-1, COORDINATES)
         self.posted = (posted[:, None] >> np.arange(COORDINATES) & 1).astype(bool)
+        if rows.num_columns < 7:
+            return
         grams = rows.column(6).combine_chunks()
         self.sizes = pc.list_value_length(grams).to_numpy()
         codes = np.unique(_flat(grams), return_inverse=True)[1]
@@ -81,16 +83,34 @@ class Members:
         shared = np.bincount(both[1:][both[1:] == both[:-1]] // self.kinds, minlength=len(a))
         return 100 * shared >= percent * (self.sizes[a] + self.sizes[b] - shared)
 
+    def distances(self) -> Iterator[tuple[np.ndarray, int]]:
+        """All pairs of a part: rows, and how far behind each the other one lies."""
+        at, step = np.arange(len(self.part)), 1
+        while len(at := at[at + step < len(self.part)]) and len(at := at[self.part[at] == self.part[at + step]]):
+            yield at, step
+            step += 1
+
+    def agreeing(self, a: np.ndarray, step: int) -> np.ndarray:
+        """Those of the rows whose signature agrees with that of the row ``step`` behind, of another family."""
+        a = a[self.family[a] != self.family[a + step]]
+        a = a[collide(self.signed[a], self.signed[a + step])]
+        # A pair in several lists counts in the one of the first coordinate.
+        same = (self.signed[a] == self.signed[a + step]) & self.posted[a] & self.posted[a + step]
+        return a[same.argmax(1) == self.coordinate[a]]
+
+    def candidates(self) -> np.ndarray:
+        """Whether each row agrees with one of another family."""
+        found = np.zeros(len(self.part), bool)
+        for at, step in self.distances():
+            a = self.agreeing(at[~(found[at] & found[at + step])], step)
+            found[a] = found[a + step] = True
+        return found
+
     def links(self, percent: int) -> tuple[np.ndarray, np.ndarray]:
         """Marks of linked documents of different families; a link makes two families of a part one."""
         found: list[np.ndarray] = [np.zeros(0, np.int64)]
-        at, step = np.arange(len(self.part)), 1
-        while len(at := at[at + step < len(self.part)]) and len(at := at[self.part[at] == self.part[at + step]]):
-            a = at[self.family[at] != self.family[at + step]]
-            a = a[collide(self.signed[a], self.signed[a + step])]
-            # A pair in several lists counts in the one of the first coordinate.
-            same = (self.signed[a] == self.signed[a + step]) & self.posted[a] & self.posted[a + step]
-            a = a[same.argmax(1) == self.coordinate[a]]
+        for at, step in self.distances():
+            a = self.agreeing(at, step)
             for rows in np.array_split(a, len(a) // 4096 + 1):
                 rows = rows[self.linked(rows, rows + step, percent)]
                 found.append(rows + (rows + step << 32))
@@ -99,7 +119,6 @@ class Members:
                     low, high = (np.searchsorted(self.part, self.part[i], side=x) for x in ("left", "right"))
                     part = self.family[low:high]
                     part[part == old] = self.family[i]
-            step += 1
         pairs = np.concatenate(found)
         return self.mark[pairs & 0xFFFFFFFF], self.mark[pairs >> 32]
 
@@ -109,23 +128,31 @@ def _flat(lists: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy()
 
 
-def compare_parts(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Linked pairs (a, b) of marks from the rows of :class:`Members`, which come in order of part."""
+def whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of :class:`Members`, which come in order of part, in tables that cut no part."""
     held: pa.Table | None = None
-
-    def compared(rows: pa.Table) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([*map(pa.array, Members(rows).links(percent))], ["a", "b"])
-
     for batch in batches:
         rows = pa.Table.from_batches([batch])
         held = rows if held is None else pa.concat_tables([held, rows])
         part = held.column(0).to_numpy()
         cut = int(np.searchsorted(part, part[-1])) if len(part) else 0  # the last part may go on in the next batch
         if cut:
-            yield compared(held.slice(0, cut))
+            yield held.slice(0, cut)
             held = held.slice(cut)
     if held is not None and len(held):
-        yield compared(held)
+        yield held
+
+
+def find_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows, without signatures, of members that agree with one of another family."""
+    for rows in whole_parts(batches):
+        yield from rows.select(range(5)).filter(pa.array(Members(rows).candidates())).to_batches()
+
+
+def compare_parts(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Linked pairs (a, b) of marks."""
+    for rows in whole_parts(batches):
+        yield pa.RecordBatch.from_arrays([*map(pa.array, Members(rows).links(percent))], ["a", "b"])
 
 
 def _contents(texts: DataFrame, signed: DataFrame, marks: DataFrame, size: int) -> DataFrame:
@@ -222,13 +249,19 @@ def mark_near_copies(
         transform(sequence(0L, homes - 1), x -> struct(x AS i, {at} AS j)),
         IF(others = 1, array(), transform(sequence(0L, others - 1), x -> struct(-1 - least({at}, x) AS i, greatest({at}, x) AS j)))))"""
     waiting = written(members.join(open_lists, "pair"), "open")
-    full_sets = brief.select("mark", "signature").join(_contents(texts, signed, waiting.select("mark"), size), "mark")
-    dealt = waiting.selectExpr("*", f"explode({meets}) AS place").join(full_sets, "mark").selectExpr(
-        "xxhash64(pair, place.i, place.j) AS part", "pair & 63 AS coordinate",
-        "family", "mark", "posted", "signature", "grams",
+    dealt = waiting.selectExpr("*", f"explode({meets}) AS place").selectExpr(
+        "xxhash64(pair, place.i, place.j) AS part", "pair & 63 AS coordinate", "family", "mark", "posted"
     )
-    dealt = dealt.repartition("part").sortWithinPartitions("part")
-    links = stars.unionByName(dealt.mapInArrow(lambda batches: compare_parts(batches, percent), "a long, b long"))
+
+    def by_part(rows: DataFrame) -> DataFrame:
+        return rows.select(*dealt.columns, *(c for c in rows.columns if c not in dealt.columns)).repartition("part").sortWithinPartitions("part")
+
+    signs = signed.select("mark", "signature")
+    agreeing = by_part(dealt.join(signs, "mark")).mapInArrow(find_candidates, "part long, coordinate long, family long, mark long, posted long")
+    agreeing = written(agreeing, "agreeing")
+    full_sets = signs.join(_contents(texts, signed, agreeing.select("mark"), size), "mark")
+    compared = by_part(agreeing.join(full_sets, "mark"))
+    links = stars.unionByName(compared.mapInArrow(lambda batches: compare_parts(batches, percent), "a long, b long"))
 
     named = _named(connected_components(links), signed.select("mark", "id"), "root")
     lowest = named.groupBy("root").agg(F.min("id").alias("component_id"))
