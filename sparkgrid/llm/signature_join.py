@@ -217,10 +217,12 @@ def mark_near_copies(
     posts = signed.select("mark", F.posexplode("signature").alias("k", "value"))
     posts = posts.selectExpr("mark", "value & -64L | k AS pair")
     held = posts.groupBy("pair").agg(F.count("mark").alias("held"))
-    rarest = F.slice(F.array_sort(F.collect_list(F.struct("held", "pair"))), 1, COORDINATES - MATCHES + 1)
-    ranked = posts.join(held, "pair").groupBy("mark").agg(rarest.alias("posts"), F.sum("held").alias("central"))
+    # Pairs that no other document has are the rarest, and lead nowhere; of the others, the most frequent are skipped.
+    shared = F.array_sort(F.collect_list(F.struct("held", "pair")))
+    rarest = F.slice(shared, 1, F.greatest(F.lit(0), F.count("pair").cast("int") - (MATCHES - 1)))
+    ranked = posts.join(held.where("held > 1"), "pair").groupBy("mark").agg(rarest.alias("posts"), F.sum(F.col("held") - 1).alias("central"))
     bits = f"aggregate(posts, 0L, (m, x) -> m | shiftleft(1L, CAST(x.pair & 63 AS int))) AS posted"
-    lists = written(ranked.selectExpr("mark", "central", bits, "inline(posts)").where("held > 1").drop("held"), "lists")
+    lists = written(ranked.selectExpr("mark", "central", bits, "inline(posts)").drop("held"), "lists")
 
     # The member with the most common values lies in the middle of a family, so most others link to it.
     middle = lists.groupBy("pair").agg(F.max_by("mark", F.struct("central", "mark")).alias("middle"))
